@@ -18,6 +18,8 @@ from tidewell.functions.flags import flag_matched, flag_positive
 from tidewell.functions.keys import random_key
 from tidewell.operators import dedup, filters, joins, ordering, windows
 from tidewell.plans import campaign as cp
+from tidewell.session import work_path
+from tidewell.sources import files as fs
 from tidewell.sources import tables as tb
 
 DEFAULT_START = dt.date(2024, 3, 10)
@@ -114,6 +116,51 @@ def run_stale_output_dates(
     return cp.stale_output_dates(tb.read_table(spark, data_dir, tb.SMS_SENDS), run, loaded_since)
 
 
+def write_send_dates(df: DataFrame, table_path: str) -> None:
+    """Write rows into a table partitioned by ``send_date``, replacing only the dates present.
+
+    Dynamic partition overwrite rewrites exactly the send dates found in
+    ``df`` and leaves every other date alone, so rerunning a period, or
+    running overlapping periods, converges to one row set per date.
+    """
+    (
+        df.repartition("send_date")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("send_date")
+        .parquet(table_path)
+    )
+
+
+def refresh_same_day_response(spark: SparkSession, data_dir: str, table_path: str, run: cp.CampaignRun) -> None:
+    """Recompute one period of same_day_response and replace its send dates in the table."""
+    rows = cp.same_day_response(*_inputs(spark, data_dir), run, ordered=False)
+    write_send_dates(rows, table_path)
+
+
+def read_response_table(spark: SparkSession, table_path: str) -> DataFrame:
+    """The partitioned response table, columns in their usual order."""
+    return spark.read.parquet(table_path).select(*cp.SAME_DAY_COLUMNS)
+
+
+def run_refresh_response_table(spark: SparkSession, data_dir: str, table_path: str | None = None) -> DataFrame:
+    """Keep a response table current with two overlapping runs; returns the table.
+
+    The runs cover 2024-03-10..2024-04-05 and then 2024-03-25..2024-04-25;
+    the second replaces the overlapping dates, which recompute to the
+    same rows because a row depends only on its own date's neighbourhood.
+    """
+    table_path = table_path or work_path(spark, "response-table")
+    refresh_same_day_response(spark, data_dir, table_path, DEFAULT_RUN.with_period(DEFAULT_START, dt.date(2024, 4, 5)))
+    refresh_same_day_response(spark, data_dir, table_path, DEFAULT_RUN.with_period(dt.date(2024, 3, 25), DEFAULT_END))
+    return read_response_table(spark, table_path)
+
+
+def run_path_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Inventory paths of the stored tree split into parent, name and depth."""
+    return fs.path_columns(tb.read_table(spark, data_dir, tb.FILE_OBJECTS))
+
+
 # ---------------------------------------------------------------- joins and labels
 
 def run_join_lagged_snapshot(spark: SparkSession, data_dir: str, lag_days: int = 2) -> DataFrame:
