@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from tidewell.plans import campaign as cp
 from tidewell.plans.campaign_jobs import DEFAULT_RUN, _inputs
+from tidewell.session import shared_root
 
 TRAIN_SHARE = 0.8
 
@@ -53,23 +54,33 @@ def model_frame(rows: DataFrame) -> DataFrame:
 
 
 def response_pipeline(label: str, max_iter: int = 60, max_depth: int = 5, seed: int = 42) -> Pipeline:
-    indexers = [
-        StringIndexer(inputCol=f"c_{c}", outputCol=f"i_{c}", handleInvalid="keep") for c in CATEGORICAL_FEATURES
-    ]
+    # One indexer for all text columns: a single pass counts every column's values.
+    indexer = StringIndexer(
+        inputCols=[f"c_{c}" for c in CATEGORICAL_FEATURES],
+        outputCols=[f"i_{c}" for c in CATEGORICAL_FEATURES],
+        handleInvalid="keep",
+    )
     inputs = [f"f_{c}" for c in NUMERIC_FEATURES + DATE_FEATURES] + [f"i_{c}" for c in CATEGORICAL_FEATURES]
     assembler = VectorAssembler(inputCols=inputs, outputCol="features", handleInvalid="keep")
     gbt = GBTClassifier(
         labelCol=label, featuresCol="features", maxIter=max_iter, maxDepth=max_depth,
         maxBins=64, stepSize=0.1, subsamplingRate=0.8, seed=seed,
     )
-    return Pipeline(stages=[*indexers, assembler, gbt])
+    return Pipeline(stages=[indexer, assembler, gbt])
 
 
 def train_and_score(rows: DataFrame, label: str, split_col: str = "rand_index") -> DataFrame:
-    """Fit on ``split_col < 0.8`` and score the others: ``message_id, send_date, rand_index, label, score``."""
+    """Fit on ``split_col < 0.8`` and score the others: ``message_id, send_date, rand_index, label, score``.
+
+    The labelled rows are checkpointed to the shared checkpoint folder
+    once, so the indexer, the boosting rounds and the scoring read them
+    back instead of recomputing the windows and joins each time, and a
+    lost executor's share is reread rather than rebuilt.
+    """
+    shared_root(rows.sparkSession)
     data = model_frame(rows.where(F.col("snapshot_date").isNotNull())).withColumn(
         label, F.col(label).cast("double")
-    )
+    ).checkpoint()
     train = data.where(F.col(split_col) < TRAIN_SHARE)
     test = data.where(F.col(split_col) >= TRAIN_SHARE)
     model = response_pipeline(label).fit(train)
