@@ -263,3 +263,26 @@ def stale_output_dates(
     spread = reach.select(F.date_add(F.col("send_date"), F.col("_k")).alias("send_date"), "_n")
     spread = filter_date_range(spread, "send_date", run.start, run.end)
     return spread.groupBy("send_date").agg(F.sum("_n").cast("bigint").alias("late_rows"))
+
+
+def daily_response_summary(sends: DataFrame, snapshots: DataFrame, activity: DataFrame, run: CampaignRun) -> DataFrame:
+    """Per send date of the period: how many campaign sends were clicked, profiled and answered.
+
+    Columns ``send_date, sends, clicked_sends, profiled_sends, active_sends,
+    clicked_active_sends, active_rate``; ``active_rate`` is active over
+    profiled sends (null on a day without profiled sends). It is the
+    monitoring view of :func:`same_day_response`: a sudden change of the
+    daily rates points at a late or broken input rather than a real
+    change in response. One grouped aggregate, partially aggregated
+    before its shuffle; no global sort of the labelled rows is needed.
+    """
+    labelled = same_day_labels(sends, snapshots, activity, run)
+    daily = labelled.groupBy("send_date").agg(
+        F.count(F.lit(1)).alias("sends"),
+        F.sum("clicked").cast("bigint").alias("clicked_sends"),
+        F.count("snapshot_date").alias("profiled_sends"),
+        F.sum("is_active").cast("bigint").alias("active_sends"),
+        F.sum("is_clicked_and_active").cast("bigint").alias("clicked_active_sends"),
+    )
+    rate = F.when(F.col("profiled_sends") > 0, F.col("active_sends") / F.col("profiled_sends"))
+    return daily.withColumn("active_rate", rate.cast("double")).orderBy("send_date")

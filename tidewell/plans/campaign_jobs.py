@@ -94,6 +94,11 @@ def replay_recent_forward_response(spark: SparkSession, data_dir: str) -> DataFr
     return run_recent_forward_response(spark, data_dir, as_of=SAMPLE_RUN_DATE)
 
 
+def run_daily_response_summary(spark: SparkSession, data_dir: str, run: cp.CampaignRun = DEFAULT_RUN) -> DataFrame:
+    """Per send date: sends, clicked, profiled, active and clicked-and-active counts and the active rate."""
+    return cp.daily_response_summary(*_inputs(spark, data_dir), run)
+
+
 def run_same_day_labels(spark: SparkSession, data_dir: str, run: cp.CampaignRun = DEFAULT_RUN) -> DataFrame:
     """Which campaign messages were followed by same-day activity of the profile user."""
     labelled = cp.same_day_labels(*_inputs(spark, data_dir), run)

@@ -149,6 +149,13 @@ RECENT_SAME_DAY_RESPONSE = same_day_response_sql(RECENT_START, RECENT_END)
 
 RECENT_FORWARD_RESPONSE = forward_response_sql(RECENT_START, RECENT_END, RECENT_END)
 
+DAILY_RESPONSE_SUMMARY = f"""WITH r AS ({SAME_DAY_RESPONSE})
+SELECT send_date, count(*)::BIGINT AS sends, sum(clicked)::BIGINT AS clicked_sends,
+       count(snapshot_date)::BIGINT AS profiled_sends, sum(is_active)::BIGINT AS active_sends,
+       sum(is_clicked_and_active)::BIGINT AS clicked_active_sends,
+       CASE WHEN count(snapshot_date) > 0 THEN sum(is_active)::DOUBLE / count(snapshot_date) END AS active_rate
+FROM r GROUP BY send_date"""
+
 SAME_DAY_LABELS = f"""WITH {lagged_ctes(START, END)}
 SELECT l.message_id, l.contact_key, l.send_date, l.profile_user_id,
        CASE WHEN {_same_day_flag(START, END)} THEN 1 ELSE 0 END AS is_active
