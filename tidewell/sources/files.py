@@ -291,31 +291,33 @@ def _list_folders(
                     continue
             folder = resolver._abs(real.split("/") if real else [])
             try:
-                entries = list(os.scandir(folder))
+                # Streamed, not materialized: one folder may hold a large share of all files.
+                entries = os.scandir(folder)
             except OSError:
                 out = emit(parent=listed, error=NOT_FOUND)
                 if out is not None:
                     yield out
                 continue
             above = list(ancestors or []) + [real]
-            for entry in entries:
-                is_link = entry.is_symlink()
-                child_real, is_dir = resolver.child(real, entry)
-                enter = is_dir and (not is_link or (follow_links and child_real not in above))
-                out = emit(
-                    parent=listed,
-                    name=entry.name,
-                    path=join_rel(listed, entry.name),
-                    is_directory=is_dir,
-                    is_symlink=is_link,
-                    error=None,
-                    depth=(depth or 0) + 1,
-                    real_path=child_real,
-                    enter=enter,
-                    ancestors=above,
-                )
-                if out is not None:
-                    yield out
+            with entries:
+                for entry in entries:
+                    is_link = entry.is_symlink()
+                    child_real, is_dir = resolver.child(real, entry)
+                    enter = is_dir and (not is_link or (follow_links and child_real not in above))
+                    out = emit(
+                        parent=listed,
+                        name=entry.name,
+                        path=join_rel(listed, entry.name),
+                        is_directory=is_dir,
+                        is_symlink=is_link,
+                        error=None,
+                        depth=(depth or 0) + 1,
+                        real_path=child_real,
+                        enter=enter,
+                        ancestors=above,
+                    )
+                    if out is not None:
+                        yield out
     last = writer.flush()
     if last is not None:
         yield last
