@@ -1,4 +1,4 @@
-"""Joins and labels on hand-built rows: the original toy tables and the join edge cases."""
+"""Joins and labels on hand-built rows: two toy tables and the join edge cases."""
 
 from __future__ import annotations
 
@@ -15,7 +15,7 @@ def d21(day: int) -> dt.date:
     return jan(day, 2021)
 
 
-# The sample rows of the original join sketches: (user, message day) and (user, active day).
+# Toy tables in January 2021: (user, message day) and (user, active day).
 TOY_MESSAGES = [(1, 1), (2, 2), (3, 3), (1, 14), (2, 5), (3, 6)]
 TOY_ACTIVITY = [(1, 1), (3, 2), (1, 3), (3, 7)]
 

@@ -127,9 +127,15 @@ def write_send_dates(df: DataFrame, table_path: str) -> None:
     Dynamic partition overwrite rewrites exactly the send dates found in
     ``df`` and leaves every other date alone, so rerunning a period, or
     running overlapping periods, converges to one row set per date.
+
+    Rows are clustered by date with the ``rebalance`` hint rather than a
+    plain repartition: a plain one would give each date a single write
+    task however large the date is, while rebalancing lets AQE split a
+    large date into partitions of the advisory size (and merge small
+    ones), so files stay evenly sized.
     """
     (
-        df.repartition("send_date")
+        df.hint("rebalance", "send_date")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("send_date")
