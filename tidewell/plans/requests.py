@@ -2,12 +2,14 @@
 
 The log has one row per request (``request_id, route, path``) for three
 routes: ``browse-folder`` lists a folder, ``download-file`` returns a
-file's bytes, ``preview-file`` returns it as text. Each job resolves the
-sent paths on executors (a per-task cache absorbs repeated popular paths,
-with no shuffle), then does the filesystem work once per distinct
-resolved target and joins the answers back to the requests. A popular
-folder or file is therefore listed or read once, however often it is
-requested; AQE splits the skewed side of the join-back.
+file's bytes, ``preview-file`` returns it as text. Each job resolves
+every distinct sent path once on executors, does the filesystem work
+once per distinct resolved target, and joins the answers back to the
+requests. Popular paths repeat often in a request log, so Python touches
+only the distinct paths; a popular folder or file is listed or read once,
+however often it is requested. The join-backs are equi-joins: AQE
+broadcasts the answers when they are small and otherwise splits the
+skewed (popular) side.
 """
 
 from __future__ import annotations
@@ -23,8 +25,17 @@ PREVIEW = "preview-file"
 
 
 def resolve_request_paths(requests: DataFrame, root: str) -> DataFrame:
-    """``request_id, route, path, resolved_path, kind, error`` per request."""
-    return fs.resolve_paths(requests.select("request_id", "route", "path"), root)
+    """``request_id, route, path, resolved_path, kind, error`` per request.
+
+    Distinct sent paths are resolved (a null path, like ``''``, is the
+    root) and matched back to the requests null-safely.
+    """
+    sent = requests.select(F.col("path").alias("_sent")).distinct()
+    answers = fs.resolve_paths(sent, root, path_col="_sent")
+    joined = requests.select("request_id", "route", "path").join(
+        answers, F.col("path").eqNullSafe(F.col("_sent")), "left"
+    )
+    return joined.select("request_id", "route", "path", "resolved_path", "kind", "error")
 
 
 def _folder_listings(targets: DataFrame, root: str) -> DataFrame:
