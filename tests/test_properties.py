@@ -120,3 +120,20 @@ def test_models_rank_held_out_sends(spark, oracle_dir, job, label):
         scored.withColumn(label, F.col(label).cast("double"))
     )
     assert auc >= 0.65
+
+
+def test_padded_scan_equals_unpruned_frames(spark, oracle_dir):
+    from tidewell.functions.flags import flag_positive
+    from tidewell.operators import windows
+    from tidewell.plans import campaign as cp
+
+    sends = _sends(spark, oracle_dir)
+    run = cj.DEFAULT_RUN
+    padded = cp.campaign_send_features(sends, run)
+    everything = windows.rolling_counts(
+        sends.where(F.col("template_id").contains(run.pattern)).withColumn("clicked", flag_positive("click_count"))
+    ).where(F.col("send_date").between(run.start, run.end))
+    cols = ["message_id", "trailing_sends", "trailing_clicks", "surrounding_sends", "surrounding_clicks"]
+    assert sorted(map(tuple, padded.select(cols).collect()), key=repr) == sorted(
+        map(tuple, everything.select(cols).collect()), key=repr
+    )
