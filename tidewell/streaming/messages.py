@@ -38,20 +38,36 @@ def read_message_lines(spark: SparkSession, source_dir: str, files_per_trigger:
     return reader.load(source_dir)
 
 
-def start_message_log(
-    spark: SparkSession,
-    source_dir: str,
+def log_messages(
+    lines: DataFrame,
     table_path: str,
     checkpoint_path: str,
+    body: str = "value",
     available_now: bool = True,
-    files_per_trigger: int | None = None,
 ) -> StreamingQuery:
-    """Start the message log stream; with ``available_now`` it stops once caught up."""
-    out = messages(read_message_lines(spark, source_dir, files_per_trigger))
+    """Append one ``message`` row per line of a streaming DataFrame to a Parquet table.
+
+    Any streaming source of bodies works (files, a message bus); the sink's
+    log and the checkpoint make each source offset land exactly once.
+    """
     writer = (
-        out.writeStream.format("parquet")
+        messages(lines, body)
+        .writeStream.format("parquet")
         .outputMode("append")
         .option("checkpointLocation", checkpoint_path)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start(table_path)
+
+
+def start_message_log(
+    spark: SparkSession,
+    source_dir: str,
+    table_path: str,
+    checkpoint_path: str,
+    available_now: bool = True,
+    files_per_trigger: int | None = None,
+) -> StreamingQuery:
+    """Start the message log over JSON-lines files; with ``available_now`` it stops once caught up."""
+    lines = read_message_lines(spark, source_dir, files_per_trigger)
+    return log_messages(lines, table_path, checkpoint_path, available_now=available_now)
