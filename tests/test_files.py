@@ -146,3 +146,20 @@ def test_request_replay(spark, tree):
     assert answers[3] == (500, fs.NOT_A_DIRECTORY, None, None)
     assert answers[7] == (200, None, None, 6) and answers[8] == (500, fs.INVALID_UTF8, None, None)
     assert answers[9] == (200, None, 0, None) and answers[10] == (200, None, None, 7)
+
+
+@pytest.mark.parametrize("follow", [False, True])
+def test_walk_is_independent_of_expansion_budget(spark, tree, follow):
+    def rows(budget):
+        out = fs.walk_tree(spark, tree, follow_links=follow, with_real_path=True, expand_budget=budget)
+        return sorted(map(tuple, out.collect()), key=repr)
+
+    whole = rows(fs.EXPAND_BUDGET)
+    assert rows(0) == whole and rows(1) == whole and rows(3) == whole
+
+
+def test_walk_depth_limit_with_local_expansion(spark, tree):
+    limited = fs.walk_tree(spark, tree, max_depth=2, follow_links=True).collect()
+    assert max(r.depth for r in limited) == 2
+    assert "ld/k" in {r.path for r in limited}
+    assert fs.walk_tree(spark, tree, max_depth=0).count() == 0

@@ -28,6 +28,7 @@ from __future__ import annotations
 
 import os
 import stat
+from collections import deque
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -256,36 +257,54 @@ _WALK_FIELDS = [
     T.StructField("depth", T.IntegerType()),
     T.StructField("real_path", T.StringType()),
     T.StructField("enter", T.BooleanType()),
+    T.StructField("expanded", T.BooleanType()),
     T.StructField("ancestors", T.ArrayType(T.StringType())),
 ]
 _WALK_SCHEMA = T.StructType(LISTING_SCHEMA.fields + _WALK_FIELDS)
 
+# Entries one walk task may list below the folders it was handed before it
+# hands the remaining subfolders on to the next, repartitioned level.
+EXPAND_BUDGET = 20_000
+
 
 def _list_folders(
-    batches: Iterator[pa.RecordBatch], root: str, follow_links: bool, carry_walk: bool
+    batches: Iterator[pa.RecordBatch],
+    root: str,
+    follow_links: bool,
+    carry_walk: bool,
+    max_depth: int | None = None,
+    budget: int = 0,
 ) -> Iterator[pa.RecordBatch]:
-    """List each folder of the batches. With ``carry_walk``, input rows carry the
-    folder's real location and the real locations above it."""
+    """List each folder of the batches.
+
+    With ``carry_walk``, input rows carry the folder's real location, its
+    depth and the real locations above it, and subfolders found are
+    listed in this same task, breadth first, while the task has listed
+    fewer than ``budget`` entries; their rows say ``expanded``. Subfolders
+    beyond the budget (``enter`` but not ``expanded``) are left for the
+    next level. ``enter`` is false for links unless ``follow_links``, for
+    links back to the real location of the listed folder or one above
+    it, and at ``max_depth``.
+    """
     resolver = TreeResolver(root)
     writer = _BatchWriter(_WALK_SCHEMA)
-
-    def emit(**values):
-        out = writer.add(**values)
-        return out
+    listed_here = 0
 
     for batch in batches:
         paths = _column(batch, "path")
         reals = _column(batch, "real_path") if carry_walk else [None] * len(paths)
         depths = _column(batch, "depth") if carry_walk else [0] * len(paths)
         ancestors_col = _column(batch, "ancestors") if carry_walk else [[] for _ in paths]
-        for listed, real, depth, ancestors in zip(paths, reals, depths, ancestors_col):
+        queue = deque(zip(paths, reals, depths, ancestors_col))
+        while queue:
+            listed, real, depth, ancestors = queue.popleft()
             listed = listed if listed is not None else ""
             if not carry_walk:
                 real, kind, err = resolver.resolve(listed)
                 if err is None and kind != "dir":
                     err = NOT_A_DIRECTORY
                 if err:
-                    out = emit(parent=listed, error=err)
+                    out = writer.add(parent=listed, error=err)
                     if out is not None:
                         yield out
                     continue
@@ -294,26 +313,34 @@ def _list_folders(
                 # Streamed, not materialized: one folder may hold a large share of all files.
                 entries = os.scandir(folder)
             except OSError:
-                out = emit(parent=listed, error=NOT_FOUND)
+                out = writer.add(parent=listed, error=NOT_FOUND)
                 if out is not None:
                     yield out
                 continue
             above = list(ancestors or []) + [real]
+            child_depth = (depth or 0) + 1
+            deeper = max_depth is None or child_depth < max_depth
             with entries:
                 for entry in entries:
                     is_link = entry.is_symlink()
                     child_real, is_dir = resolver.child(real, entry)
-                    enter = is_dir and (not is_link or (follow_links and child_real not in above))
-                    out = emit(
+                    enter = deeper and is_dir and (not is_link or (follow_links and child_real not in above))
+                    expand = enter and listed_here < budget
+                    listed_here += 1
+                    path = join_rel(listed, entry.name)
+                    if expand:
+                        queue.append((path, child_real, child_depth, above))
+                    out = writer.add(
                         parent=listed,
                         name=entry.name,
-                        path=join_rel(listed, entry.name),
+                        path=path,
                         is_directory=is_dir,
                         is_symlink=is_link,
                         error=None,
-                        depth=(depth or 0) + 1,
+                        depth=child_depth,
                         real_path=child_real,
                         enter=enter,
+                        expanded=expand,
                         ancestors=above,
                     )
                     if out is not None:
@@ -347,14 +374,20 @@ def walk_tree(
     max_depth: int | None = None,
     follow_links: bool = False,
     with_real_path: bool = False,
+    expand_budget: int = EXPAND_BUDGET,
 ) -> DataFrame:
-    """Inventory a tree level by level from its root.
-
-    Each level lists the folders found by the previous one, spread over
-    the cluster by a repartition. Levels are checkpointed to the shared
-    checkpoint folder, which cuts lineage and lets a lost executor's work
-    be redone from the last level rather than from the root. The loop
-    ends when a level finds no folder to enter, or at ``max_depth``.
+    """Inventory a tree from its root, level by level across the cluster.
+
+    Each level's folders are repartitioned over the cluster; a task lists
+    its folders and keeps descending locally while it has listed fewer
+    than ``expand_budget`` entries, then leaves the remaining subfolders
+    to the next level. A small tree is thus walked in one or two jobs,
+    and a large one still spreads out, no task listing much more than its
+    budget beyond the folders it was handed. Levels are checkpointed to
+    the shared checkpoint folder, which cuts lineage and lets a lost
+    executor's work be redone from the last level rather than from the
+    root. The walk ends when no folder is left to list, or at
+    ``max_depth``.
 
     Links are listed but, unless ``follow_links``, never entered. When
     following, a link is entered unless its target is the real location
@@ -364,27 +397,29 @@ def walk_tree(
     from tidewell.session import shared_root
 
     shared_root(spark)
+    cols = LISTING_SCHEMA.fieldNames() + ["depth"] + (["real_path"] if with_real_path else [])
     frontier = spark.createDataFrame(
         [("", "", 0, [])],
         "path string, real_path string, depth int, ancestors array<string>",
     )
     levels: list[DataFrame] = []
-    depth = 0
-    n_frontier = 1
+    n_frontier = 1 if max_depth is None or max_depth > 0 else 0
     parallelism = int(spark.conf.get("spark.sql.shuffle.partitions"))
 
     def run(batches):
-        return _list_folders(batches, root, follow_links=follow_links, carry_walk=True)
+        return _list_folders(
+            batches, root, follow_links=follow_links, carry_walk=True, max_depth=max_depth, budget=expand_budget
+        )
 
-    while n_frontier and (max_depth is None or depth < max_depth):
+    while n_frontier:
         spread = frontier.repartition(max(1, min(parallelism, n_frontier)))
         level = spread.mapInArrow(run, _WALK_SCHEMA).checkpoint()
         levels.append(level)
-        depth += 1
-        frontier = level.where("enter").select("path", "real_path", "depth", "ancestors")
+        frontier = level.where(F.col("enter") & ~F.col("expanded")).select("path", "real_path", "depth", "ancestors")
         n_frontier = frontier.count()
 
-    cols = LISTING_SCHEMA.fieldNames() + ["depth"] + (["real_path"] if with_real_path else [])
+    if not levels:
+        return spark.createDataFrame([], T.StructType([f for f in _WALK_SCHEMA.fields if f.name in cols]))
     out = levels[0].select(*cols)
     for level in levels[1:]:
         out = out.unionByName(level.select(*cols))
