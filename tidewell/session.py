@@ -9,12 +9,16 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC so dates and epoch seconds never shift,
-# AQE so joins adapt to runtime sizes and skewed partitions are split.
+# AQE so joins adapt to runtime sizes and skewed partitions are split, and
+# RocksDB-backed stream state, which spills to local disk and checkpoints
+# incrementally, so state keyed by (user, day) can outgrow executor memory.
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
 }

@@ -3,11 +3,10 @@
 Streaming deduplication keeps one state entry per (user, day) seen, so a
 pair seen again, in the same or a later micro-batch, adds nothing, and
 the output table is independent of the batching. The state is keyed by
-(user, day) and spread over the shuffle partitions; for very large key
-counts use the RocksDB state store provider
-(``spark.sql.streaming.stateStore.providerClass``). Output goes to an
-append-only Parquet table; the checkpoint makes restarts lose or repeat
-nothing.
+(user, day) and spread over the shuffle partitions; sessions built by
+:func:`tidewell.session.build_session` keep it in RocksDB, so it can
+outgrow executor memory. Output goes to an append-only Parquet table;
+the checkpoint makes restarts lose or repeat nothing.
 """
 
 from __future__ import annotations
