@@ -122,3 +122,43 @@ def test_response_columns_and_order(spark):
     assert keys == sorted(keys) and len(keys) == 8
     fwd = cp.forward_response(*_edge_inputs(spark), RUN)
     assert fwd.columns == cp.FORWARD_COLUMNS
+
+
+def test_left_join_spreading_nulls_matches_plain_join(spark):
+    left = spark.createDataFrame(
+        [(i, k, jan(1 + i % 3), n) for i, (k, n) in enumerate(
+            [("a", 1), (None, 2), ("b", None), (None, None), ("a", 1), ("c", 3)] * 20
+        )],
+        "id bigint, k string, d date, n bigint",
+    )
+    right = spark.createDataFrame(
+        [("a", jan(1), 1, "x"), ("a", jan(2), 1, "y"), ("b", jan(1), 2, "z"), ("c", jan(3), 3, "w"),
+         (None, jan(1), None, "never")],
+        "rk string, rd date, rn bigint, v string",
+    )
+    got = joins.left_join_spreading_nulls(left, right, [F.col("k"), F.col("d"), F.col("n")], ["rk", "rd", "rn"])
+    plain = left.join(right, (F.col("k") == F.col("rk")) & (F.col("d") == F.col("rd")) & (F.col("n") == F.col("rn")), "left")
+    assert got.columns == plain.columns
+    assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, plain.collect()), key=repr)
+
+
+def test_null_keys_spread_over_partitions(spark):
+    conf = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false",
+            "spark.sql.shuffle.partitions": "32"}
+    before = {k: spark.conf.get(k) for k in conf}
+    try:
+        for k, v in conf.items():
+            spark.conf.set(k, v)
+        left = spark.createDataFrame([(i, None, jan(1)) for i in range(2000)], "id bigint, k bigint, d date")
+        right = spark.createDataFrame([(1, jan(1))], "rk bigint, rd date")
+
+        def partitions(df):
+            return df.select(F.spark_partition_id().alias("p")).distinct().count()
+
+        out = joins.left_join_spreading_nulls(left, right, [F.col("k"), F.col("d")], ["rk", "rd"])
+        plain = left.join(right, (F.col("k") == F.col("rk")) & (F.col("d") == F.col("rd")), "left")
+        assert out.count() == 2000
+        assert partitions(plain) == 1 and partitions(out) > 16
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)

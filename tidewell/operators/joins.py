@@ -13,11 +13,54 @@ rows within a hot handset.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import datetime as dt
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tidewell.functions.flags import flag_matched
 
+# Partitions over which rows with a null left key are spread in left joins.
+NULL_KEY_SPREAD = 512
+
+
+def _stand_in(key: Column, key_type: T.DataType, bucket: Column) -> Column:
+    """A value of the key's type, chosen by ``bucket``, to partition a null-keyed row by."""
+    if isinstance(key_type, T.DateType):
+        return F.date_add(F.lit(dt.date(1970, 1, 1)), bucket.cast("int"))
+    if isinstance(key_type, (T.StringType, T.NumericType)):
+        return bucket.cast(key_type)
+    return key
+
+
+def left_join_spreading_nulls(
+    left: DataFrame, right: DataFrame, left_keys: list[Column], right_keys: list[str]
+) -> DataFrame:
+    """Left equi-join ``left_keys[i] == right_keys[i]``, with null-keyed left rows spread out.
+
+    A null key never matches, yet a plain join hashes every such row of a
+    day to the same partition; in the campaign data sends without an
+    eligible profile are a large share of all rows. Here a null left key
+    is replaced, for partitioning only, by a stand-in value picked by a
+    hash of the whole row (repeatable, so a retried task partitions the
+    same way) out of ``NULL_KEY_SPREAD``, and the condition also requires
+    the original keys to be non-null, so a stand-in never matches. The
+    right side is joined on its own keys as they are, so a partitioning
+    it already has (e.g. from a ``distinct``) is reused without a shuffle.
+    """
+    bucket = F.pmod(F.xxhash64(*[F.col(c) for c in left.columns]), F.lit(NULL_KEY_SPREAD))
+    types = left.select(*left_keys).schema.fields
+    names = [f"_lkey{i}" for i in range(len(left_keys))]
+    spread = left.select(
+        "*", *[F.coalesce(k, _stand_in(k, f.dataType, bucket)).alias(n) for k, f, n in zip(left_keys, types, names)]
+    )
+    equal = [F.col(n) == F.col(rk) for n, rk in zip(names, right_keys)]
+    present = [k.isNotNull() for k in left_keys]
+    joined = spread.join(right, reduce(lambda a, b: a & b, equal + present), "left")
+    return joined.drop(*names)
+
 
 def join_lagged_snapshot(
     facts: DataFrame,
@@ -45,11 +88,7 @@ def join_lagged_snapshot(
         *[F.col(c).alias(renamed.get(c, c)) for c in columns],
     )
     left = facts.withColumn("_fd", F.date_sub(F.col(fact_date), lag_days))
-    joined = left.join(
-        right,
-        (F.col(key) == F.col("_sk")) & (F.col("_fd") == F.col("_sd")),
-        "left",
-    )
+    joined = left_join_spreading_nulls(left, right, [F.col(key), F.col("_fd")], ["_sk", "_sd"])
     return joined.drop("_sk", "_sd", "_fd")
 
 
@@ -71,8 +110,7 @@ def join_same_day(
     was no activity that day.
     """
     right = active_days.select(F.col(key).alias("_au"), F.col(active_date).alias("_ad"))
-    cond = (F.col(fact_key) == F.col("_au")) & (F.col(fact_date) == F.col("_ad"))
-    joined = facts.join(right, cond, "left")
+    joined = left_join_spreading_nulls(facts, right, [F.col(fact_key), F.col(fact_date)], ["_au", "_ad"])
     return joined.withColumnRenamed("_au", key_as).withColumnRenamed("_ad", date_as)
 
 
@@ -158,5 +196,5 @@ def label_within_days(
     hits = forward_hits(bridged, key, active_date, "_hd", days).select(
         F.col(key).alias("_hk"), "_hd", F.lit(1).alias("_hit")
     )
-    joined = facts.join(hits, (F.col(key) == F.col("_hk")) & (F.col(fact_date) == F.col("_hd")), "left")
+    joined = left_join_spreading_nulls(facts, hits, [F.col(key), F.col(fact_date)], ["_hk", "_hd"])
     return joined.withColumn(flag, flag_matched("_hit")).drop("_hk", "_hd", "_hit")

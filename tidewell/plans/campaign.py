@@ -44,6 +44,7 @@ from tidewell.operators.joins import (
     join_identity_bridge,
     join_lagged_snapshot,
     join_same_day,
+    left_join_spreading_nulls,
 )
 from tidewell.operators.windows import SURROUNDING, rolling_counts
 from tidewell.sources.tables import MESSAGE_COLUMNS, PROFILE_ATTRIBUTES
@@ -225,10 +226,8 @@ def forward_labels(
     matches = forward_matches(sends, snapshots, activity, run).select(
         F.col("user_id").alias("_mu"), F.col("send_date").alias("_md"), F.lit(1).alias("_hit")
     )
-    joined = lagged.join(
-        matches,
-        (F.col("profile_user_id") == F.col("_mu")) & (F.col("send_date") == F.col("_md")),
-        "left",
+    joined = left_join_spreading_nulls(
+        lagged, matches, [F.col("profile_user_id"), F.col("send_date")], ["_mu", "_md"]
     )
     return joined.withColumn("is_active_within", flag_matched("_hit")).drop("_mu", "_md", "_hit")
 

@@ -317,10 +317,8 @@ def _profile_days(snaps: DataFrame) -> DataFrame:
 
 def _with_profile_flag(sends: DataFrame, snaps: DataFrame, lag_days: int = 2) -> DataFrame:
     days = _profile_days(snaps).withColumn("_hit", F.lit(1))
-    joined = sends.join(
-        days,
-        (F.col("contact_key") == F.col("_pk")) & (F.date_sub(F.col("send_date"), lag_days) == F.col("_pd")),
-        "left",
+    joined = joins.left_join_spreading_nulls(
+        sends, days, [F.col("contact_key"), F.date_sub(F.col("send_date"), lag_days)], ["_pk", "_pd"]
     )
     return joined.withColumn("has_profile", flag_matched("_hit")).drop("_pk", "_pd", "_hit")
 
