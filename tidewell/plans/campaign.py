@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from tidewell.functions.dates import day_epoch_seconds, shift_date
 from tidewell.functions.flags import flag_matched, flag_matched_and_positive, flag_positive
 from tidewell.functions.keys import random_key
-from tidewell.operators.dedup import distinct_active_days, distinct_identity_pairs
+from tidewell.operators.dedup import distinct_active_days, distinct_identity_pairs, distinct_matches
 from tidewell.operators.filters import (
     DEFAULT_ELIGIBLE_SINCE,
     filter_date_range,
@@ -215,7 +215,7 @@ def forward_matches(sends: DataFrame, snapshots: DataFrame, activity: DataFrame,
         .select("contact_key", "send_date")
         .distinct()
     )
-    return hits.join(send_keys, ["contact_key", "send_date"], "inner").select("user_id", "send_date").distinct()
+    return distinct_matches(hits.join(send_keys, ["contact_key", "send_date"], "inner"))
 
 
 def forward_labels(
