@@ -30,6 +30,7 @@ PAIRS = {
     "recent_forward_response": (cj.replay_recent_forward_response, cs.RECENT_FORWARD_RESPONSE),
     "same_day_labels": (cj.run_same_day_labels, cs.SAME_DAY_LABELS),
     "daily_response_summary": (cj.run_daily_response_summary, cs.DAILY_RESPONSE_SUMMARY),
+    "segment_response_rates": (cj.run_segment_response_rates, cs.SEGMENT_RESPONSE_RATES),
     "forward_labels": (cj.run_forward_labels, cs.FORWARD_LABELS),
     "refresh_response_table": (cj.run_refresh_response_table, cs.REFRESH_RESPONSE_TABLE),
     "stale_output_dates": (cj.run_stale_output_dates, cs.STALE_OUTPUT_DATES),

@@ -31,6 +31,7 @@ CAMPAIGN_JOBS = {
     "same_day_labels": cj.run_same_day_labels,
     "forward_labels": cj.run_forward_labels,
     "daily_response_summary": cj.run_daily_response_summary,
+    "segment_response_rates": cj.run_segment_response_rates,
     "train_same_day_model": models.train_same_day_model,
     "train_forward_model": models.train_forward_model,
 }

@@ -285,3 +285,33 @@ def daily_response_summary(sends: DataFrame, snapshots: DataFrame, activity: Dat
     )
     rate = F.when(F.col("profiled_sends") > 0, F.col("active_sends") / F.col("profiled_sends"))
     return daily.withColumn("active_rate", rate.cast("double")).orderBy("send_date")
+
+
+SEGMENT_COLUMNS = ["os_type", "active_cycle", "phone_province"]
+
+
+def segment_response_rates(sends: DataFrame, snapshots: DataFrame, activity: DataFrame, run: CampaignRun) -> DataFrame:
+    """Weekly same-day response by profile segment, for sends with a profile.
+
+    Columns ``week_start`` (the Monday), the segment columns, then
+    ``profiled_sends``, ``clicked_sends``, ``active_sends`` and
+    ``active_rate``. ``os_type`` is trimmed and lower-cased, since the
+    snapshots spell one system several ways; a missing value is its own
+    segment. The groups are few (weeks times segments), so this is one
+    partially aggregated shuffle of small rows.
+    """
+    labelled = same_day_labels(sends, snapshots, activity, run).where(F.col("snapshot_date").isNotNull())
+    keyed = labelled.select(
+        F.date_trunc("week", F.col("send_date")).cast("date").alias("week_start"),
+        F.lower(F.trim(F.col("os_type"))).alias("os_type"),
+        "active_cycle",
+        "phone_province",
+        "clicked",
+        "is_active",
+    )
+    grouped = keyed.groupBy("week_start", *SEGMENT_COLUMNS).agg(
+        F.count(F.lit(1)).alias("profiled_sends"),
+        F.sum("clicked").cast("bigint").alias("clicked_sends"),
+        F.sum("is_active").cast("bigint").alias("active_sends"),
+    )
+    return grouped.withColumn("active_rate", (F.col("active_sends") / F.col("profiled_sends")).cast("double"))

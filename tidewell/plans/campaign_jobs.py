@@ -99,6 +99,11 @@ def run_daily_response_summary(spark: SparkSession, data_dir: str, run: cp.Campa
     return cp.daily_response_summary(*_inputs(spark, data_dir), run)
 
 
+def run_segment_response_rates(spark: SparkSession, data_dir: str, run: cp.CampaignRun = DEFAULT_RUN) -> DataFrame:
+    """Weekly same-day response counts and rates by profile segment."""
+    return cp.segment_response_rates(*_inputs(spark, data_dir), run)
+
+
 def run_same_day_labels(spark: SparkSession, data_dir: str, run: cp.CampaignRun = DEFAULT_RUN) -> DataFrame:
     """Which campaign messages were followed by same-day activity of the profile user."""
     labelled = cp.same_day_labels(*_inputs(spark, data_dir), run)

@@ -156,6 +156,14 @@ SELECT send_date, count(*)::BIGINT AS sends, sum(clicked)::BIGINT AS clicked_sen
        CASE WHEN count(snapshot_date) > 0 THEN sum(is_active)::DOUBLE / count(snapshot_date) END AS active_rate
 FROM r GROUP BY send_date"""
 
+SEGMENT_RESPONSE_RATES = f"""WITH r AS ({SAME_DAY_RESPONSE})
+SELECT CAST(date_trunc('week', send_date) AS DATE) AS week_start, lower(trim(os_type)) AS os_type,
+       active_cycle, phone_province, count(*)::BIGINT AS profiled_sends,
+       sum(clicked)::BIGINT AS clicked_sends, sum(is_active)::BIGINT AS active_sends,
+       sum(is_active)::DOUBLE / count(*) AS active_rate
+FROM r WHERE snapshot_date IS NOT NULL
+GROUP BY 1, 2, 3, 4"""
+
 SAME_DAY_LABELS = f"""WITH {lagged_ctes(START, END)}
 SELECT l.message_id, l.contact_key, l.send_date, l.profile_user_id,
        CASE WHEN {_same_day_flag(START, END)} THEN 1 ELSE 0 END AS is_active
