@@ -18,7 +18,7 @@ from tidewell.functions.flags import flag_matched, flag_positive
 from tidewell.functions.keys import random_key
 from tidewell.operators import dedup, filters, joins, ordering, windows
 from tidewell.plans import campaign as cp
-from tidewell.session import work_path
+from tidewell.session import shared_root, work_path
 from tidewell.sources import files as fs
 from tidewell.sources import tables as tb
 
@@ -154,6 +154,33 @@ def refresh_same_day_response(spark: SparkSession, data_dir: str, table_path: st
     write_send_dates(rows, table_path)
 
 
+def backfill_late_sends(
+    spark: SparkSession,
+    data_dir: str,
+    table_path: str,
+    run: cp.CampaignRun,
+    loaded_since: dt.datetime,
+) -> DataFrame:
+    """Replace, in a response table, only the send dates that sends loaded since a cutoff change.
+
+    The stale dates come from :func:`tidewell.plans.campaign.stale_output_dates`;
+    same_day_response is recomputed over the span from the first to the
+    last of them (frames padded as usual) and only those dates are
+    written, by dynamic partition overwrite. The stale dates are at most
+    one row per date of the period, so they are broadcast to the
+    semi-join. Returns the stale dates with their late row counts.
+    """
+    sends, snaps, activity = _inputs(spark, data_dir)
+    shared_root(spark)
+    stale = cp.stale_output_dates(sends, run, loaded_since).checkpoint()
+    first, last = stale.agg(F.min("send_date"), F.max("send_date")).first()
+    if first is None:
+        return stale
+    rows = cp.same_day_response(sends, snaps, activity, run.with_period(first, last), ordered=False)
+    write_send_dates(rows.join(F.broadcast(stale.select("send_date")), "send_date", "left_semi"), table_path)
+    return stale
+
+
 def read_response_table(spark: SparkSession, table_path: str) -> DataFrame:
     """The partitioned response table, columns in their usual order."""
     return spark.read.parquet(table_path).select(*cp.SAME_DAY_COLUMNS)
