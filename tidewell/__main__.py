@@ -39,7 +39,7 @@ RECENT_JOBS = {
     "recent_same_day_response": cj.run_recent_same_day_response,
     "recent_forward_response": cj.run_recent_forward_response,
 }
-OTHER_JOBS = ["refresh_same_day_response", "stale_output_dates", "walk_tree", "ingest_tree"]
+OTHER_JOBS = ["refresh_same_day_response", "backfill_late_sends", "stale_output_dates", "walk_tree", "ingest_tree"]
 
 
 def _date(text: str) -> dt.date:
@@ -58,7 +58,7 @@ def parse_args(argv: list[str] | None = None) -> argparse.Namespace:
     p.add_argument("--seed", type=int, default=42)
     p.add_argument("--activity-end", type=_date, help="read activity up to this date (forward labels)")
     p.add_argument("--as-of", type=_date, help="run date of the recent_* jobs (default today)")
-    p.add_argument("--loaded-since", type=dt.datetime.fromisoformat, help="cutoff of stale_output_dates")
+    p.add_argument("--loaded-since", type=dt.datetime.fromisoformat, help="late-send cutoff (stale_output_dates, backfill_late_sends)")
     p.add_argument("--root", help="served root of the file jobs")
     p.add_argument("--follow-links", action="store_true")
     p.add_argument("--max-depth", type=int)
@@ -81,6 +81,9 @@ def main(argv: list[str] | None = None) -> None:
         df = cj.run_stale_output_dates(spark, args.data, run, **cutoff)
     elif args.job == "walk_tree":
         df = fs.walk_tree(spark, args.root, max_depth=args.max_depth, follow_links=args.follow_links)
+    elif args.job == "backfill_late_sends":
+        cj.backfill_late_sends(spark, args.data, args.out, run, args.loaded_since)
+        return
     elif args.job == "ingest_tree":
         ingest.ingest_tree(spark, args.root, args.out, as_text=args.text)
         return
