@@ -36,7 +36,11 @@ def _stand_in(key: Column, key_type: T.DataType, bucket: Column) -> Column:
 
 
 def left_join_spreading_nulls(
-    left: DataFrame, right: DataFrame, left_keys: list[Column], right_keys: list[str]
+    left: DataFrame,
+    right: DataFrame,
+    left_keys: list[Column],
+    right_keys: list[str],
+    spread_by: list[str] | None = None,
 ) -> DataFrame:
     """Left equi-join ``left_keys[i] == right_keys[i]``, with null-keyed left rows spread out.
 
@@ -49,8 +53,11 @@ def left_join_spreading_nulls(
     the original keys to be non-null, so a stand-in never matches. The
     right side is joined on its own keys as they are, so a partitioning
     it already has (e.g. from a ``distinct``) is reused without a shuffle.
+    ``spread_by`` names the columns hashed to pick the stand-in (default:
+    all); a row id such as ``message_id`` is enough and cheaper.
     """
-    bucket = F.pmod(F.xxhash64(*[F.col(c) for c in left.columns]), F.lit(NULL_KEY_SPREAD))
+    hashed = spread_by or left.columns
+    bucket = F.pmod(F.xxhash64(*[F.col(c) for c in hashed]), F.lit(NULL_KEY_SPREAD))
     types = left.select(*left_keys).schema.fields
     names = [f"_lkey{i}" for i in range(len(left_keys))]
     spread = left.select(
@@ -71,6 +78,7 @@ def join_lagged_snapshot(
     lag_days: int = 2,
     columns: list[str] | None = None,
     renamed: dict[str, str] | None = None,
+    spread_by: list[str] | None = None,
 ) -> DataFrame:
     """Attach the snapshots of the same key dated exactly ``lag_days`` before the fact.
 
@@ -88,7 +96,7 @@ def join_lagged_snapshot(
         *[F.col(c).alias(renamed.get(c, c)) for c in columns],
     )
     left = facts.withColumn("_fd", F.date_sub(F.col(fact_date), lag_days))
-    joined = left_join_spreading_nulls(left, right, [F.col(key), F.col("_fd")], ["_sk", "_sd"])
+    joined = left_join_spreading_nulls(left, right, [F.col(key), F.col("_fd")], ["_sk", "_sd"], spread_by)
     return joined.drop("_sk", "_sd", "_fd")
 
 
@@ -101,6 +109,7 @@ def join_same_day(
     active_date: str = "active_date",
     key_as: str = "active_user_id",
     date_as: str = "active_date",
+    spread_by: list[str] | None = None,
 ) -> DataFrame:
     """Attach activity by user and fact date.
 
@@ -110,7 +119,7 @@ def join_same_day(
     was no activity that day.
     """
     right = active_days.select(F.col(key).alias("_au"), F.col(active_date).alias("_ad"))
-    joined = left_join_spreading_nulls(facts, right, [F.col(fact_key), F.col(fact_date)], ["_au", "_ad"])
+    joined = left_join_spreading_nulls(facts, right, [F.col(fact_key), F.col(fact_date)], ["_au", "_ad"], spread_by)
     return joined.withColumnRenamed("_au", key_as).withColumnRenamed("_ad", date_as)
 
 
@@ -191,10 +200,11 @@ def label_within_days(
     active_date: str = "active_date",
     days: int = 3,
     flag: str = "is_active_within",
+    spread_by: list[str] | None = None,
 ) -> DataFrame:
     """Keep each fact once and flag whether its key saw activity within ``days`` after it."""
     hits = forward_hits(bridged, key, active_date, "_hd", days).select(
         F.col(key).alias("_hk"), "_hd", F.lit(1).alias("_hit")
     )
-    joined = left_join_spreading_nulls(facts, hits, [F.col(key), F.col(fact_date)], ["_hk", "_hd"])
+    joined = left_join_spreading_nulls(facts, hits, [F.col(key), F.col(fact_date)], ["_hk", "_hd"], spread_by)
     return joined.withColumn(flag, flag_matched("_hit")).drop("_hk", "_hd", "_hit")

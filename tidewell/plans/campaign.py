@@ -49,6 +49,9 @@ from tidewell.operators.joins import (
 from tidewell.operators.windows import SURROUNDING, rolling_counts
 from tidewell.sources.tables import MESSAGE_COLUMNS, PROFILE_ATTRIBUTES
 
+# Hashed to spread sends with a null join key over partitions (see left_join_spreading_nulls).
+ROW_ID = ["message_id"]
+
 FEATURE_COLUMNS = MESSAGE_COLUMNS + [
     "previous_date", "clicked", "feature_date",
     "trailing_sends", "trailing_clicks", "surrounding_sends", "surrounding_clicks",
@@ -139,6 +142,7 @@ def eligible_lagged_profiles(sends: DataFrame, snapshots: DataFrame, run: Campai
         lag_days=run.lag_days,
         columns=["user_id"] + PROFILE_ATTRIBUTES,
         renamed={"user_id": "profile_user_id"},
+        spread_by=ROW_ID,
     )
     # The snapshot date is kept from the join's own key column.
     lagged = lagged.withColumn(
@@ -163,7 +167,7 @@ def same_day_labels(
     """
     lagged = eligible_lagged_profiles(sends, snapshots, run)
     days = active_days_in_period(activity, run.start, run.end)
-    joined = join_same_day(lagged, days, fact_key="profile_user_id")
+    joined = join_same_day(lagged, days, fact_key="profile_user_id", spread_by=ROW_ID)
     return joined.withColumn("is_active", flag_matched("active_date")).withColumn(
         "is_clicked_and_active", flag_matched_and_positive("active_date", "click_count")
     )
@@ -227,7 +231,7 @@ def forward_labels(
         F.col("user_id").alias("_mu"), F.col("send_date").alias("_md"), F.lit(1).alias("_hit")
     )
     joined = left_join_spreading_nulls(
-        lagged, matches, [F.col("profile_user_id"), F.col("send_date")], ["_mu", "_md"]
+        lagged, matches, [F.col("profile_user_id"), F.col("send_date")], ["_mu", "_md"], ROW_ID
     )
     return joined.withColumn("is_active_within", flag_matched("_hit")).drop("_mu", "_md", "_hit")
 

@@ -263,7 +263,7 @@ def run_label_within_days(spark: SparkSession, data_dir: str, run: cp.CampaignRu
     sends, snaps, activity = _inputs(spark, data_dir)
     features = _period_sends(sends, run)
     bridged = cp.bridged_activity(snaps, activity, run.start, run.end)
-    return joins.label_within_days(features, bridged, days=run.days)
+    return joins.label_within_days(features, bridged, days=run.days, spread_by=cp.ROW_ID)
 
 
 def run_distinct_active_days(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -350,7 +350,7 @@ def _profile_days(snaps: DataFrame) -> DataFrame:
 def _with_profile_flag(sends: DataFrame, snaps: DataFrame, lag_days: int = 2) -> DataFrame:
     days = _profile_days(snaps).withColumn("_hit", F.lit(1))
     joined = joins.left_join_spreading_nulls(
-        sends, days, [F.col("contact_key"), F.date_sub(F.col("send_date"), lag_days)], ["_pk", "_pd"]
+        sends, days, [F.col("contact_key"), F.date_sub(F.col("send_date"), lag_days)], ["_pk", "_pd"], cp.ROW_ID
     )
     return joined.withColumn("has_profile", flag_matched("_hit")).drop("_pk", "_pd", "_hit")
 
