@@ -137,3 +137,15 @@ def test_padded_scan_equals_unpruned_frames(spark, oracle_dir):
     assert sorted(map(tuple, padded.select(cols).collect()), key=repr) == sorted(
         map(tuple, everything.select(cols).collect()), key=repr
     )
+
+
+def test_results_ignore_session_time_zone(spark, small_dir):
+    jobs = [cj.run_day_epoch_seconds, cj.run_stale_output_dates, cj.run_same_day_labels]
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        away = [sorted(map(tuple, job(spark, small_dir).collect()), key=repr) for job in jobs]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    home = [sorted(map(tuple, job(spark, small_dir).collect()), key=repr) for job in jobs]
+    assert away == home

@@ -259,7 +259,9 @@ def stale_output_dates(
     are summed per date. Returns ``send_date, late_rows``.
     """
     lo, hi = SURROUNDING
-    late = filter_like(sends, "template_id", run.pattern).where(F.col(loaded_col) >= F.lit(loaded_since))
+    # A wall-clock literal without zone, like the column, so no session or process zone applies.
+    cutoff = F.lit(loaded_since.isoformat(sep=" ")).cast("timestamp_ntz")
+    late = filter_like(sends, "template_id", run.pattern).where(F.col(loaded_col) >= cutoff)
     late = filter_date_range(late, "send_date", run.start, run.end, lo, hi)
     per_day = late.groupBy("send_date").agg(F.count(F.lit(1)).alias("_n"))
     reach = per_day.withColumn("_k", F.explode(F.sequence(F.lit(-hi), F.lit(-lo))))
