@@ -2,14 +2,17 @@
 
 The log has one row per request (``request_id, route, path``) for three
 routes: ``browse-folder`` lists a folder, ``download-file`` returns a
-file's bytes, ``preview-file`` returns it as text. Each job resolves
-every distinct sent path once on executors, does the filesystem work
-once per distinct resolved target, and joins the answers back to the
-requests. Popular paths repeat often in a request log, so Python touches
-only the distinct paths; a popular folder or file is listed or read once,
-however often it is requested. The join-backs are equi-joins: AQE
-broadcasts the answers when they are small and otherwise splits the
-skewed (popular) side.
+file's bytes, ``preview-file`` returns it as text.
+
+Popular paths repeat often in a request log, so every job works on the
+distinct sent paths first: each is resolved once on executors (Python),
+the small table of answers is checkpointed to the shared folder so the
+later steps read it instead of resolving again, each distinct target
+folder is listed and each distinct target file read once, and the outcome
+of every sent path is computed. Only then is the large request log joined,
+once, to those outcomes on the sent path (null-safe). AQE broadcasts the
+outcomes when they are small and otherwise splits the skewed side, the
+requests for a popular path.
 """
 
 from __future__ import annotations
@@ -17,6 +20,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidewell.session import shared_root
 from tidewell.sources import files as fs
 
 BROWSE = "browse-folder"
@@ -24,23 +28,37 @@ DOWNLOAD = "download-file"
 PREVIEW = "preview-file"
 
 
-def resolve_request_paths(requests: DataFrame, root: str) -> DataFrame:
-    """``request_id, route, path, resolved_path, kind, error`` per request.
+def _answers(requests: DataFrame, root: str, with_route: bool = False) -> DataFrame:
+    """Distinct sent paths (and routes) resolved once: ``_sent[, route], resolved_path, kind, error``.
 
-    Distinct sent paths are resolved (a null path, like ``''``, is the
-    root) and matched back to the requests null-safely.
+    Checkpointed, so the steps that follow read it rather than resolving
+    the paths again; it holds one row per distinct path, not per request.
     """
-    sent = requests.select(F.col("path").alias("_sent")).distinct()
-    answers = fs.resolve_paths(sent, root, path_col="_sent")
-    joined = requests.select("request_id", "route", "path").join(
-        answers, F.col("path").eqNullSafe(F.col("_sent")), "left"
-    )
+    shared_root(requests.sparkSession)
+    keys = [F.col("path").alias("_sent")] + ([F.col("route")] if with_route else [])
+    sent = requests.select(*keys).distinct()
+    return fs.resolve_paths(sent, root, path_col="_sent").checkpoint()
+
+
+def _per_request(requests: DataFrame, outcomes: DataFrame, with_route: bool = False) -> DataFrame:
+    """Each request joined to the outcome of its sent path (null-safe; a null path is the root)."""
+    cond = F.col("path").eqNullSafe(F.col("_sent"))
+    if with_route:
+        outcomes = outcomes.withColumnRenamed("route", "_route")
+        cond = cond & (F.col("route") == F.col("_route"))
+    return requests.join(outcomes, cond, "inner")
+
+
+def resolve_request_paths(requests: DataFrame, root: str) -> DataFrame:
+    """``request_id, route, path, resolved_path, kind, error`` per request."""
+    answers = _answers(requests, root)
+    joined = _per_request(requests.select("request_id", "route", "path"), answers)
     return joined.select("request_id", "route", "path", "resolved_path", "kind", "error")
 
 
 def _folder_listings(targets: DataFrame, root: str) -> DataFrame:
     """Children of each distinct resolved folder, keyed by ``resolved_path``."""
-    listing = fs.list_directories(targets.select(F.col("resolved_path").alias("path")), root)
+    listing = fs.list_directories(targets.select(F.col("resolved_path").alias("path")).distinct(), root)
     return listing.where(F.col("error").isNull()).select(
         F.col("parent").alias("resolved_path"), "name", "is_directory", "is_symlink"
     )
@@ -51,26 +69,26 @@ def browse_requested_folders(requests: DataFrame, root: str) -> DataFrame:
 
     An empty folder answers with no rows; a file answers ``not_a_directory``.
     """
-    resolved = resolve_request_paths(requests.where(F.col("route") == BROWSE), root)
-    good = resolved.where(F.col("error").isNull() & (F.col("kind") == "dir"))
-    folders = good.select("resolved_path").distinct()
-    answered = good.join(_folder_listings(folders, root), "resolved_path", "inner").select(
-        "request_id", "path", "name", "is_directory", "is_symlink", F.lit(None).cast("string").alias("error")
+    browsed = requests.where(F.col("route") == BROWSE).select("request_id", "path")
+    answers = _answers(browsed, root)
+    good = answers.where(F.col("error").isNull() & (F.col("kind") == "dir"))
+    children = good.join(_folder_listings(good, root), "resolved_path", "inner").select(
+        "_sent", "name", "is_directory", "is_symlink", F.lit(None).cast("string").alias("error")
     )
-    failed = resolved.where(F.col("error").isNotNull() | (F.col("kind") != "dir")).select(
-        "request_id",
-        "path",
+    failed = answers.where(F.col("error").isNotNull() | (F.col("kind") != "dir")).select(
+        "_sent",
         F.lit(None).cast("string").alias("name"),
         F.lit(None).cast("boolean").alias("is_directory"),
         F.lit(None).cast("boolean").alias("is_symlink"),
         F.coalesce(F.col("error"), F.lit(fs.NOT_A_DIRECTORY)).alias("error"),
     )
-    return answered.unionByName(failed)
+    outcomes = children.unionByName(failed)
+    return _per_request(browsed, outcomes).select("request_id", "path", "name", "is_directory", "is_symlink", "error")
 
 
-def _file_payloads(resolved: DataFrame, root: str, as_text: bool) -> DataFrame:
+def _file_payloads(answers: DataFrame, root: str, as_text: bool) -> DataFrame:
     """Read each distinct resolved file once; keyed by ``resolved_path``."""
-    targets = resolved.where(F.col("error").isNull() & (F.col("kind") == "file")).select("resolved_path").distinct()
+    targets = answers.where(F.col("error").isNull() & (F.col("kind") == "file")).select("resolved_path").distinct()
     data = fs.read_binary_files(targets.withColumnRenamed("resolved_path", "path"), root)
     if as_text:
         data = fs.decode_text(data)
@@ -91,38 +109,40 @@ def _file_error():
     )
 
 
+def _file_outcomes(requests: DataFrame, root: str, as_text: bool) -> DataFrame:
+    answers = _answers(requests, root)
+    return answers.join(_file_payloads(answers, root, as_text), "resolved_path", "left")
+
+
 def download_requested_files(requests: DataFrame, root: str) -> DataFrame:
     """Exact bytes of each downloaded file: ``request_id, path, name, length, content, error``."""
-    resolved = resolve_request_paths(requests.where(F.col("route") == DOWNLOAD), root)
-    joined = resolved.join(_file_payloads(resolved, root, as_text=False), "resolved_path", "left")
-    return joined.select(
-        "request_id", "path", _sent_name().alias("name"), "length", "content", _file_error().alias("error")
+    downloads = requests.where(F.col("route") == DOWNLOAD).select("request_id", "path")
+    outcomes = _file_outcomes(downloads, root, as_text=False).select(
+        "_sent", "length", "content", _file_error().alias("error")
     )
+    joined = _per_request(downloads, outcomes)
+    return joined.select("request_id", "path", _sent_name().alias("name"), "length", "content", "error")
 
 
 def preview_requested_files(requests: DataFrame, root: str) -> DataFrame:
     """Each previewed file as LF-normalized text: ``request_id, path, text, error``."""
-    resolved = resolve_request_paths(requests.where(F.col("route") == PREVIEW), root)
-    joined = resolved.join(_file_payloads(resolved, root, as_text=True), "resolved_path", "left")
-    return joined.select("request_id", "path", "text", _file_error().alias("error"))
+    previews = requests.where(F.col("route") == PREVIEW).select("request_id", "path")
+    outcomes = _file_outcomes(previews, root, as_text=True).select("_sent", "text", _file_error().alias("error"))
+    return _per_request(previews, outcomes).select("request_id", "path", "text", "error")
 
 
 def answer_path_requests(requests: DataFrame, root: str) -> DataFrame:
     """Outcome of every request: ``request_id, route, status, error, entries, length``.
 
     ``entries`` counts a browsed folder's children; ``length`` is the byte
-    count of a download or the character count of a preview.
+    count of a download or the character count of a preview. Outcomes are
+    computed per distinct (path, route) and joined to the requests once.
     """
-    resolved = resolve_request_paths(requests, root)
+    answers = _answers(requests.select("route", "path"), root, with_route=True)
     ok = F.col("error").isNull()
-    folders = resolved.where(ok & (F.col("route") == BROWSE) & (F.col("kind") == "dir")).select("resolved_path").distinct()
-    counts = (
-        _folder_listings(folders, root)
-        .groupBy("resolved_path")
-        .agg(F.count(F.lit(1)).alias("_entries"))
-    )
-    file_reqs = resolved.where(F.col("route").isin(DOWNLOAD, PREVIEW))
-    raw = _file_payloads(file_reqs, root, as_text=False)
+    folders = answers.where(ok & (F.col("route") == BROWSE) & (F.col("kind") == "dir"))
+    counts = _folder_listings(folders, root).groupBy("resolved_path").agg(F.count(F.lit(1)).alias("_entries"))
+    raw = _file_payloads(answers.where(F.col("route").isin(DOWNLOAD, PREVIEW)), root, as_text=False)
     decoded = F.col("content").cast("string")
     valid = F.is_valid_utf8(decoded)
     payloads = raw.select(
@@ -134,7 +154,7 @@ def answer_path_requests(requests: DataFrame, root: str) -> DataFrame:
         ).alias("_text_error"),
         F.col("read_error").alias("_read_error"),
     )
-    joined = resolved.join(counts, "resolved_path", "left").join(payloads, "resolved_path", "left")
+    described = answers.join(counts, "resolved_path", "left").join(payloads, "resolved_path", "left")
     route = F.col("route")
     error = (
         F.when(route == BROWSE, F.coalesce(F.col("error"), F.when(F.col("kind") != "dir", F.lit(fs.NOT_A_DIRECTORY))))
@@ -150,10 +170,10 @@ def answer_path_requests(requests: DataFrame, root: str) -> DataFrame:
             )
         )
     )
-    with_error = joined.withColumn("_err", error)
+    with_error = described.withColumn("_err", error)
     good = F.col("_err").isNull()
-    return with_error.select(
-        "request_id",
+    outcomes = with_error.select(
+        "_sent",
         "route",
         F.when(good, F.lit(200)).otherwise(F.lit(500)).alias("status"),
         F.col("_err").alias("error"),
@@ -163,3 +183,5 @@ def answer_path_requests(requests: DataFrame, root: str) -> DataFrame:
         .cast("bigint")
         .alias("length"),
     )
+    joined = _per_request(requests.select("request_id", "route", "path"), outcomes, with_route=True)
+    return joined.select("request_id", "route", "status", "error", "entries", "length")
