@@ -162,3 +162,11 @@ def test_null_keys_spread_over_partitions(spark):
     finally:
         for k, v in before.items():
             spark.conf.set(k, v)
+
+
+def test_chosen_attributes_pass_through(spark):
+    run = cp.replace(RUN, attributes=("os_type", "age"))
+    out = cp.same_day_response(*_edge_inputs(spark), run)
+    assert out.columns == cp.same_day_columns(("os_type", "age")) and out.count() == 8
+    fwd = cp.forward_response(*_edge_inputs(spark), run)
+    assert fwd.columns == cp.forward_columns(("os_type", "age")) and fwd.count() == 8

@@ -56,13 +56,25 @@ FEATURE_COLUMNS = MESSAGE_COLUMNS + [
     "previous_date", "clicked", "feature_date",
     "trailing_sends", "trailing_clicks", "surrounding_sends", "surrounding_clicks",
 ]
-PROFILE_COLUMNS = ["profile_user_id"] + PROFILE_ATTRIBUTES + ["snapshot_date"]
-SAME_DAY_COLUMNS = (
-    FEATURE_COLUMNS
-    + ["active_user_id", "active_date", "is_active", "is_clicked_and_active"]
-    + PROFILE_ATTRIBUTES + ["snapshot_date", "rand_index"]
-)
-FORWARD_COLUMNS = FEATURE_COLUMNS + ["is_active_within"] + PROFILE_ATTRIBUTES + ["snapshot_date", "rand_index"]
+
+
+def profile_columns(attributes: list[str] | tuple[str, ...] = tuple(PROFILE_ATTRIBUTES)) -> list[str]:
+    return ["profile_user_id", *attributes, "snapshot_date"]
+
+
+def same_day_columns(attributes: list[str] | tuple[str, ...] = tuple(PROFILE_ATTRIBUTES)) -> list[str]:
+    labels = ["active_user_id", "active_date", "is_active", "is_clicked_and_active"]
+    return FEATURE_COLUMNS + labels + [*attributes, "snapshot_date", "rand_index"]
+
+
+def forward_columns(attributes: list[str] | tuple[str, ...] = tuple(PROFILE_ATTRIBUTES)) -> list[str]:
+    return FEATURE_COLUMNS + ["is_active_within", *attributes, "snapshot_date", "rand_index"]
+
+
+# Output columns with the default attributes (every stored profile attribute).
+PROFILE_COLUMNS = profile_columns()
+SAME_DAY_COLUMNS = same_day_columns()
+FORWARD_COLUMNS = forward_columns()
 
 
 @dataclass(frozen=True)
@@ -74,7 +86,9 @@ class CampaignRun:
     label's reach. ``activity_end`` (default ``end``) bounds the activity
     read for forward labels; extend it past ``end`` to complete the labels
     of the last days. ``seed`` and ``shuffle_keys`` make the shuffle key
-    repeatable; with no keys it is a fresh ``rand()``.
+    repeatable; with no keys it is a fresh ``rand()``. ``attributes`` are
+    the profile columns carried through to the output, in order;
+    ``last_active_date`` is always read for eligibility.
     """
 
     start: dt.date
@@ -86,6 +100,7 @@ class CampaignRun:
     activity_end: dt.date | None = None
     seed: int | None = 42
     shuffle_keys: tuple[str, ...] | None = ("message_id",)
+    attributes: tuple[str, ...] = tuple(PROFILE_ATTRIBUTES)
 
     @property
     def label_end(self) -> dt.date:
@@ -140,7 +155,7 @@ def eligible_lagged_profiles(sends: DataFrame, snapshots: DataFrame, run: Campai
         features,
         profiles,
         lag_days=run.lag_days,
-        columns=["user_id"] + PROFILE_ATTRIBUTES,
+        columns=["user_id", *run.attributes],
         renamed={"user_id": "profile_user_id"},
         spread_by=ROW_ID,
     )
@@ -149,7 +164,7 @@ def eligible_lagged_profiles(sends: DataFrame, snapshots: DataFrame, run: Campai
         "snapshot_date",
         F.when(F.col("profile_user_id").isNotNull(), F.col("feature_date")).cast("date"),
     )
-    return lagged.select(*FEATURE_COLUMNS, *PROFILE_COLUMNS)
+    return lagged.select(*FEATURE_COLUMNS, *profile_columns(run.attributes))
 
 
 def active_days_in_period(activity: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
@@ -188,8 +203,8 @@ def same_day_response(
     if not ordered:
         return labelled.withColumn(
             "rand_index", random_key(run.seed, list(run.shuffle_keys) if run.shuffle_keys else None)
-        ).select(*SAME_DAY_COLUMNS)
-    return _shuffled(labelled, run, SAME_DAY_COLUMNS)
+        ).select(*same_day_columns(run.attributes))
+    return _shuffled(labelled, run, same_day_columns(run.attributes))
 
 
 def bridged_activity(snapshots: DataFrame, activity: DataFrame, start: dt.date, end: dt.date,
@@ -244,8 +259,8 @@ def forward_response(
     if not ordered:
         return labelled.withColumn(
             "rand_index", random_key(run.seed, list(run.shuffle_keys) if run.shuffle_keys else None)
-        ).select(*FORWARD_COLUMNS)
-    return _shuffled(labelled, run, FORWARD_COLUMNS)
+        ).select(*forward_columns(run.attributes))
+    return _shuffled(labelled, run, forward_columns(run.attributes))
 
 
 def stale_output_dates(
