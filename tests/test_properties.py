@@ -45,13 +45,16 @@ def test_unseeded_shuffle_is_uniform(spark, oracle_dir):
 def test_results_ignore_partition_count(spark, small_dir):
     before = spark.conf.get("spark.sql.shuffle.partitions")
     try:
-        spark.conf.set("spark.sql.shuffle.partitions", "3")
-        a = sorted(tuple(r) for r in cj.run_same_day_response(spark, small_dir).collect())
-        spark.conf.set("spark.sql.shuffle.partitions", "17")
-        b = sorted(tuple(r) for r in cj.run_same_day_response(spark, small_dir).collect())
+        results = []
+        for n in ("3", "17"):
+            spark.conf.set("spark.sql.shuffle.partitions", n)
+            results.append([
+                sorted(map(tuple, job(spark, small_dir).collect()), key=repr)
+                for job in (cj.run_same_day_response, cj.run_forward_response)
+            ])
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
-    assert a == b and len(a) > 0
+    assert results[0] == results[1] and all(results[0])
 
 
 def _plan(df) -> str:
