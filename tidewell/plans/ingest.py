@@ -22,7 +22,11 @@ def ingest_tree(spark: SparkSession, root: str, output_path: str, as_text: bool
     table is written as Parquet to ``output_path`` and read back.
     """
     inventory = fs.walk_tree(spark, root)
-    paths = regular_files(inventory).select("path")
+    # A folder's entries sit in the partition of the task that listed it, and
+    # one folder may hold a large share of all files: deal the paths out
+    # round-robin so the reads are spread evenly over the cluster.
+    spread = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    paths = regular_files(inventory).select("path").repartition(spread)
     data = fs.read_text_files(paths, root) if as_text else fs.read_binary_files(paths, root)
     data.write.mode("errorifexists").parquet(output_path)
     return spark.read.parquet(output_path)

@@ -432,7 +432,9 @@ def read_binary_files(paths: DataFrame, root: str, path_col: str = "path") -> Da
     """Exact bytes of each requested file: ``path, name, length, content, error``.
 
     Links are followed inside the root. Folders give ``is_directory``;
-    an empty file gives length 0 and empty content.
+    an empty file gives length 0 and empty content. Files are read by
+    the task holding their path, so spread a skewed path list (e.g. a
+    walk's output, where a big folder's files share a partition) first.
     """
     requested = paths.select(F.col(path_col).alias("path"))
 

@@ -45,7 +45,10 @@ def announce_new_files(spark: SparkSession, root: str, manifest_dir: str) -> int
     new = current.join(_announced(spark, manifest_dir), "path", "left_anti").checkpoint()
     n = new.count()
     if n:
-        new.write.mode("append").parquet(manifest_dir)
+        # Each manifest file becomes one read task of the stream; deal the paths out evenly,
+        # since the walk leaves a large folder's files in one partition.
+        spread = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        new.repartition(min(spread, n)).write.mode("append").parquet(manifest_dir)
     return n
 
 
