@@ -152,3 +152,25 @@ def test_results_ignore_session_time_zone(spark, small_dir):
         spark.conf.set("spark.sql.session.timeZone", before)
     home = [sorted(map(tuple, job(spark, small_dir).collect()), key=repr) for job in jobs]
     assert away == home
+
+
+def test_null_spreading_keys_reach_the_shuffle(spark, small_dir):
+    conf = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in conf}
+    try:
+        for k, v in conf.items():
+            spark.conf.set(k, v)
+        plan = _plan(cj.run_same_day_labels(spark, small_dir))
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    left_outer = [line for line in plan.splitlines() if "SortMergeJoin" in line and "LeftOuter" in line]
+    assert len(left_outer) == 2
+    assert all("[_lkey0" in line for line in left_outer)
+    assert "hashpartitioning(_lkey0" in plan
+
+
+def test_forward_plan_runs_no_python(spark, small_dir):
+    plan = _plan(cj.run_forward_response(spark, small_dir))
+    for bad in ("BatchEvalPython", "ArrowEvalPython", "MapInArrow", "PythonUDF"):
+        assert bad not in plan
