@@ -9,6 +9,8 @@ import pytest
 from tidewell.plans import ingest, requests
 from tidewell.sources import files as fs
 
+# Made-up file contents for the test: mixed line ends, an empty file, awkward names,
+# deliberately invalid UTF-8 ("bad") and a byte-order mark ("bom").
 ENTRIES = {
     "a.txt": b"x\r\ny\rz\n",
     "zero": b"",
