@@ -76,3 +76,13 @@ def test_labels_match_definitions(spark, raw_sends, profiles, activity):
     assert sorted(map(tuple, same.collect()), key=repr) == _same_day(sends, profiles, activity)
     fwd = cp.forward_labels(*inputs, RUN).select("message_id", "profile_user_id", "is_active_within")
     assert sorted(map(tuple, fwd.collect()), key=repr) == _forward(sends, profiles, activity)
+
+
+@settings(max_examples=6, deadline=None)
+@given(sends_st, profiles_st, activity_st)
+def test_extended_forward_labels_match_definition(spark, raw_sends, profiles, activity):
+    sends = [(i, c, d) for i, (c, d) in enumerate(raw_sends)]
+    run = cp.replace(RUN, activity_end=jan(END + 3))
+    fwd = cp.forward_labels(*_inputs(spark, sends, profiles, activity), run)
+    got = sorted(map(tuple, fwd.select("message_id", "profile_user_id", "is_active_within").collect()), key=repr)
+    assert got == _forward(sends, profiles, activity, label_end=END + 3)
