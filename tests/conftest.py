@@ -25,8 +25,12 @@ SNAPSHOT_TYPES = {
 
 
 @pytest.fixture(scope="session")
-def spark() -> SparkSession:
-    session = build_session(master="local[4]", shuffle_partitions=8, app_name="tidewell-tests")
+def spark(tmp_path_factory) -> SparkSession:
+    warehouse = str(tmp_path_factory.mktemp("warehouse"))
+    session = build_session(
+        master="local[4]", shuffle_partitions=8, app_name="tidewell-tests",
+        extra_conf={"spark.sql.warehouse.dir": warehouse},
+    )
     session.sparkContext.setLogLevel("ERROR")
     yield session
 
