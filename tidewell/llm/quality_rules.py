@@ -61,8 +61,9 @@ def _repeated_words(windows: Column) -> Column:
     return F.when(F.size(F.array_distinct(windows)) == F.size(windows), 0).otherwise(covered["n"])
 
 
-def with_statistics(docs: DataFrame) -> DataFrame:
-    """(doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words) of whole texts.
+def with_statistics(docs: DataFrame, *carry: Column) -> DataFrame:
+    """(doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words) of whole texts,
+    and the columns ``carry``.
 
     A null text has no words. Words are runs of other characters than space and tab to carriage
     return; a repeated window is found by the 64-bit hash of its five words. Most texts repeat
@@ -77,12 +78,12 @@ def with_statistics(docs: DataFrame) -> DataFrame:
         .cast("long").alias("n_repeat_words"),
     )
     return docs.select(
-        "doc_id",
+        *carry, "doc_id",
         F.regexp_count(text, F.lit("[#*$%&|<>]")).cast("long").alias("n_symbols"),
         bind(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines"),
         words(F.col("text")).alias("words"),
-    ).select("doc_id", "n_symbols", "n_dup_lines", counted.alias("c")).select(
-        "doc_id", "c.n_words", "c.word_chars", "n_symbols", "n_dup_lines", "c.n_repeat_words")
+    ).withColumn("c", counted).drop("words").select(
+        "*", "c.n_words", "c.word_chars", "c.n_repeat_words").drop("c")
 
 
 def base_failed() -> Column:
@@ -171,13 +172,13 @@ def fit_rules(docs: DataFrame, labels: DataFrame, max_rows: int = 10_000) -> lis
     return learn_rules([r.asDict() for r in sorted(rows)])
 
 
-def judge(docs: DataFrame, rules: list[list[Threshold]]) -> DataFrame:
+def judge(docs: DataFrame, rules: list[list[Threshold]], *carry: Column) -> DataFrame:
     """Statistics of every document plus ``base_failed``, ``rule`` (the rule that rejects it) and ``kept``.
 
     Empty and null texts have no words and fail the fixed rule. Repeated rows stay repeated.
     """
     return (
-        with_statistics(docs).withColumn("base_failed", base_failed())
+        with_statistics(docs, *carry).withColumn("base_failed", base_failed())
         .withColumn("rule", F.when(~F.col("base_failed"), verdict(rules)))
         .withColumn("kept", ~F.col("base_failed") & F.col("rule").isNull())
     )
@@ -186,4 +187,5 @@ def judge(docs: DataFrame, rules: list[list[Threshold]]) -> DataFrame:
 def judge_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's statistics and whether the fixed and the learned rules keep it."""
     docs = read_table(spark, data_dir, "documents")
-    return judge(docs, fit_rules(docs, read_table(spark, data_dir, "labels")))
+    return judge(docs, fit_rules(docs, read_table(spark, data_dir, "labels"))).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "rule")

@@ -188,6 +188,16 @@ def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
         removed, f"doc_id {id_type}, n_bytes long, spans array<struct<start:int,end:int>>, kept binary")
 
 
+def clean_texts(docs: DataFrame, length: int = LENGTH) -> DataFrame:
+    """``docs`` with the repeated strings taken out of ``text``; a character cut in two goes too."""
+    def whole_characters(kept: pd.Series) -> pd.Series:
+        return kept.map(lambda b: bytes(b).decode("utf-8", "ignore"))
+
+    cleaned = without_repeats(docs, length).select(
+        "doc_id", F.pandas_udf(whole_characters, "string")("kept").alias("text"))
+    return docs.drop("text").join(cleaned, "doc_id")
+
+
 def remove_repeated_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """What removing strings of 200 bytes that occur twice takes from each document, and a digest of the rest."""
     return without_repeats(read_table(spark, data_dir, "documents")).select(
