@@ -23,7 +23,7 @@ def bind(value: Column, use: Callable[[Column], Column]) -> Column:
 
     A plain expression that a lambda refers to is computed anew for each array element.
     """
-    return F.transform(F.array(value), use)[0]
+    return F.transform(F.array(value), lambda v: use(v))[0]
 
 
 def held_out(doc_id: Column) -> Column:

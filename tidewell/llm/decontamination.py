@@ -19,24 +19,29 @@ RADIUS = 11
 BLOCKS = [(0, 11), (11, 11), (22, 11), (33, 11), (44, 10), (54, 10)]
 
 
-def word_hashes(text: Column) -> Column:
-    return F.transform(words(F.lower(text)), lambda w: F.xxhash64(w))
+def item_words(text: Column) -> Column:
+    return words(F.lower(text))
 
 
-def shingle_hashes(hashes: Column) -> Column:
-    """One hash for every SHINGLE consecutive words; none for fewer words."""
-    return F.when(F.size(hashes) >= SHINGLE, F.transform(
-        F.sequence(F.lit(1), F.greatest(F.size(hashes) - SHINGLE + 1, F.lit(1))),
-        lambda i: F.xxhash64(*[F.get(hashes, i + k - 1) for k in range(SHINGLE)]),
+def shingle_hashes(own: Column, step: int = 1) -> Column:
+    """One hash for SHINGLE consecutive words, from every ``step``-th word; none for fewer words."""
+    return F.when(F.size(own) >= SHINGLE, F.transform(
+        F.sequence(F.lit(0), F.greatest(F.size(own) - SHINGLE, F.lit(0)), F.lit(step)),
+        lambda i: F.xxhash64(*[F.get(own, i + k) for k in range(SHINGLE)]),
     )).otherwise(F.array().cast("array<bigint>"))
 
 
-def simhash(hashes: Column) -> Column:
-    """64 bits, each the majority of that bit among the words."""
-    bit = lambda b: F.aggregate(
-        hashes, F.lit(0), lambda n, h: n + F.getbit(h, b).cast("int")) * 2 > F.size(hashes)
+def simhash(own: Column) -> Column:
+    """64 bits, each the majority of that bit among the hashes of the words."""
+    return bind(F.transform(own, lambda w: F.xxhash64(w)), _majority)
+
+
+def _majority(hashes: Column) -> Column:
+    def bit(b: Column) -> Column:
+        return F.aggregate(hashes, F.lit(0), lambda n, h: n + F.getbit(h, b).cast("int")) * 2 > F.size(hashes)
+
     return F.aggregate(F.sequence(F.lit(0), F.lit(63)), F.lit(0).cast("bigint"),
-                       lambda f, b: F.when(bit(b), f.bitwiseOR(F.expr("1L") * F.pow(F.lit(2), b).cast("bigint"))).otherwise(f))
+                       lambda f, b: F.when(bit(b), f.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("bigint"), b))).otherwise(f))
 
 
 def _block_keys(fingerprint: Column, nearby: bool) -> Column:
@@ -57,22 +62,31 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8) -
     shingle. Common shingles weigh 1 / the number of items that hold them, so phrases that items
     share count less. Items and texts under five words, null and empty ones match nothing.
     """
-    items = benchmark.select("item_id", word_hashes(F.col("text")).alias("h")).select(
-        "item_id", F.size("h").alias("n"), simhash(F.col("h")).alias("item_print"), F.array_distinct(shingle_hashes(F.col("h"))).alias("s"))
+    items = benchmark.select("item_id", item_words(F.col("text")).alias("own")).select(
+        "item_id", F.size("own").alias("n"), simhash(F.col("own")).alias("item_print"),
+        F.array_distinct(shingle_hashes(F.col("own"))).alias("s"))
     held = stored(items.where("size(s) > 0"), "benchmark-items")
     shingles = held.select("item_id", "n", F.explode("s").alias("shingle"))
     weights = shingles.groupBy("shingle").agg((1 / F.count("*")).alias("weight"))
     weighted = held.select("item_id", "n", "item_print").join(
         shingles.join(weights, "shingle").groupBy("item_id").agg(F.collect_list(F.struct("shingle", "weight")).alias("s")), "item_id")
+    # A window this similar has under a quarter of foreign shingles, so looking at every fourth
+    # place finds each text that holds one; short items need every place.
+    fewest = held.agg(F.min(F.size("s"))).first()[0] or 0
+    suspect = (
+        docs.select("doc_id", F.explode(bind(item_words(F.col("text")), lambda own: shingle_hashes(
+            own, 4 if fewest >= 8 and similarity >= 0.7 else 1))).alias("shingle"))
+        .join(shingles.select("shingle").distinct(), "shingle", "left_semi").select("doc_id").distinct()
+    )
+    hit = stored(docs.select("doc_id", "text").join(suspect, "doc_id", "left_semi").select(
+        "doc_id", item_words(F.col("text")).alias("h")), "benchmark-suspects")
     begun = (
-        docs.select("doc_id", F.posexplode(bind(word_hashes(F.col("text")), shingle_hashes)).alias("at", "shingle"))
+        hit.select("doc_id", F.posexplode(bind(F.col("h"), shingle_hashes)).alias("at", "shingle"))
         .join(shingles.select("shingle", "n").distinct(), "shingle")
         .groupBy("doc_id").agg(F.collect_set(F.struct("at", "n")).alias("begun"))
     )
-    hit = stored(docs.select("doc_id", "text").join(begun, "doc_id").select(
-        "doc_id", word_hashes(F.col("text")).alias("h"), "begun"), "benchmark-hits")
     start = F.greatest(F.lit(0), F.least(F.col("w.at"), F.size("h") - F.col("w.n")))
-    windows = hit.select("doc_id", "h", F.explode("begun").alias("w")).select(
+    windows = hit.join(begun, "doc_id").select("doc_id", "h", F.explode("begun").alias("w")).select(
         "doc_id", start.alias("start"), F.col("w.n").alias("n"), F.slice("h", start + 1, F.col("w.n")).alias("h")).distinct()
     printed = stored(windows.select("doc_id", "start", "n", simhash(F.col("h")).alias("print"), shingle_hashes(F.col("h")).alias("ws")), "window-prints")
     index = weighted.select("item_id", "n", "item_print", "s", F.explode(_block_keys(F.col("item_print"), True)).alias("key"))

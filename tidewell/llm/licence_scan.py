@@ -13,16 +13,19 @@ SPELLINGS = {"licence": "license", "sub-license": "sublicense", "non-commercial"
              "noninfringement": "non infringement", "organisation": "organization", "favour": "favor"}
 
 
-def canonical(text: Column) -> Column:
-    """A text without case, punctuation, copyright lines and spelling variants; lines stay apart."""
-    text = F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), "(?m)^\\W*(copyright|\\(c\\)|©)\\W.*$", "")
+def canonical_lines(text: Column) -> Column:
+    """A text's lines without case, punctuation and spelling variants; copyright lines are left out."""
+    own = F.filter(F.split(F.lower(F.coalesce(text, F.lit(""))), "\n"),
+                   lambda line: ~line.rlike("^\\W*(copyright|\\(c\\)|©)\\W"))
+    joined = F.array_join(own, "\n")
     for variant, usual in SPELLINGS.items():
-        text = F.replace(text, F.lit(variant), F.lit(usual))
-    return F.regexp_replace(F.regexp_replace(text, "[^\\p{L}\\p{N}\\n]+", " "), " ?\\n[ \\n]*", "\n")
+        joined = F.replace(joined, F.lit(variant), F.lit(usual))
+    lines = F.split(F.regexp_replace(joined, "[^\\p{L}\\p{N}\\n]+", " "), "\n")
+    return F.array_remove(F.transform(lines, lambda line: F.trim(line)), "")
 
 
-def digest(canonical_text: Column) -> Column:
-    return F.sha2(F.trim(F.translate(canonical_text, "\n", " ")), 256)
+def digest(lines: Column) -> Column:
+    return F.sha2(F.array_join(lines, " "), 256)
 
 
 def scan_licences(docs: DataFrame, known: DataFrame) -> DataFrame:
@@ -32,12 +35,12 @@ def scan_licences(docs: DataFrame, known: DataFrame) -> DataFrame:
     entire text is that licence, copyright lines aside. Texts without letters or digits, empty
     and null ones match nothing. A licence named several times in a text gives one row.
     """
-    catalogue = known.select("licence", canonical(F.col("text")).alias("c")).where("trim(c) <> ''").select(
+    catalogue = known.select("licence", canonical_lines(F.col("text")).alias("c")).where("size(c) > 0").select(
         "licence", digest(F.col("c")).alias("digest")).distinct()
-    parts = bind(canonical(F.col("text")), lambda c: F.concat(
+    parts = bind(canonical_lines(F.col("text")), lambda c: F.concat(
         F.array(F.struct(digest(c).alias("digest"), F.lit(True).alias("whole_text"))),
-        F.transform(F.array_distinct(F.split(c, "\n")), lambda line: F.struct(
-            digest(line).alias("digest"), F.lit(False).alias("whole_text")))))
+        F.transform(F.array_distinct(c), lambda line: F.struct(
+            F.sha2(line, 256).alias("digest"), F.lit(False).alias("whole_text")))))
     return (
         docs.select("doc_id", F.explode(parts).alias("part")).select("doc_id", "part.*")
         .join(catalogue, "digest").groupBy("doc_id", "licence").agg(F.max("whole_text").alias("whole_text"))

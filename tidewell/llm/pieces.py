@@ -44,6 +44,7 @@ class PieceCoder:
         for byte, i in self.byte_ids.items():
             self.bytes[i] = bytes([byte])
         self.longest = max(map(len, self.ids))
+        self.begun = {piece[:k] for piece in self.ids for k in range(1, len(piece))}
         self.apart: dict[tuple[str, str], bool] = {}
         self.units: dict[str, list[int]] = {}
 
@@ -60,9 +61,7 @@ class PieceCoder:
         return parts
 
     def _stay_apart(self, left: str, right: str) -> bool:
-        known = self.apart.get((left, right))
-        if known is None:
-            known = self.apart[left, right] = self._merged(left + right) == [left, right]
+        known = self.apart[left, right] = self._merged(left + right) == [left, right]
         return known
 
     def _piece_ids(self, piece: str) -> list[int]:
@@ -71,32 +70,39 @@ class PieceCoder:
 
     def search(self, text: str) -> Iterator[int]:
         """Ids of a text of any length, committed as soon as they are certain."""
+        ids, begun, apart = self.ids, self.begun, self.apart
         back = {0: (0, "")}  # end of a piece: its start and the piece
         done = 0
-        for end in range(1, len(text) + 1):
-            for start in range(max(done, end - self.longest), end):
-                piece = text[start:end]
-                if start in back and (piece in self.ids or end - start == 1):
-                    before = back[start][1]
-                    if not before or self._stay_apart(before, piece):
-                        back[end] = start, piece
-                        break
-            if end == len(text) or end - done > 4 * self.longest:
-                # Go back from the furthest of the open ends until one boundary is left.
-                ends = {end} if end == len(text) else {e for e in range(end - self.longest + 1, end + 1) if e in back}
+        for start in range(len(text) + 1):
+            if start - done > 4 * self.longest or start == len(text):
+                # All further paths leave from an open end: go back until they share a boundary.
+                ends = {end for end in back if end >= start}
                 while len(ends) > 1:
                     furthest = max(ends)
                     ends = ends - {furthest} | {max(done, back[furthest][0])}
-                at, path = ends.pop(), []
-                boundary = at
+                boundary = at = ends.pop()
+                path = []
                 while at > done:
                     at, piece = back[at]
                     path.append(piece)
                 for piece in reversed(path):
                     yield from self._piece_ids(piece)
                 if boundary > done:
-                    back = {e: b for e, b in back.items() if e >= boundary}
+                    back = {end: b for end, b in back.items() if end >= min(boundary, start)}
                     done = boundary
+            if start not in back:
+                continue
+            before = back[start][1]
+            for end in range(start + 1, min(len(text), start + self.longest) + 1):
+                piece = text[start:end]
+                if (piece in ids or end == start + 1) and end not in back:
+                    fits = not before or apart.get((before, piece))
+                    if fits is None:
+                        fits = self._stay_apart(before, piece)
+                    if fits:
+                        back[end] = start, piece
+                if piece not in begun:
+                    break
 
     def encode(self, text: str | None) -> list[int]:
         ids: list[int] = []
