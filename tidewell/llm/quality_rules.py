@@ -15,13 +15,13 @@ from pyspark.sql import functions as F
 from tidewell.llm.common import bind, labelled_sample, read_table, stored, words
 
 WINDOW = 5
-#: Ratios the rules test, from the counts of ``with_statistics``.
+#: Ratios the rules test, as SQL over the counts of ``with_statistics``.
 MEASURES = {
-    "symbols_per_word": F.col("n_symbols") / F.greatest("n_words", F.lit(1)),
-    "repeated_share": F.col("n_repeat_words") / F.greatest("n_words", F.lit(1)),
-    "mean_word_length": F.col("word_chars") / F.greatest("n_words", F.lit(1)),
-    "dup_lines_per_100_words": 100 * F.col("n_dup_lines") / F.greatest("n_words", F.lit(1)),
-    "n_words": F.col("n_words").cast("double"),
+    "symbols_per_word": "n_symbols / greatest(n_words, 1)",
+    "repeated_share": "n_repeat_words / greatest(n_words, 1)",
+    "mean_word_length": "word_chars / greatest(n_words, 1)",
+    "dup_lines_per_100_words": "100 * n_dup_lines / greatest(n_words, 1)",
+    "n_words": "double(n_words)",
 }
 
 
@@ -32,7 +32,8 @@ class Threshold:
     value: float
 
     def column(self) -> Column:
-        return MEASURES[self.measure] > self.value if self.above else MEASURES[self.measure] <= self.value
+        measure = F.expr(MEASURES[self.measure])
+        return measure > self.value if self.above else measure <= self.value
 
     def covers(self, row: dict) -> bool:
         return (row[self.measure] > self.value) == self.above
@@ -166,7 +167,7 @@ def fit_rules(docs: DataFrame, labels: DataFrame, max_rows: int = 10_000) -> lis
     stats = with_statistics(docs.select("doc_id", "text").join(sample.select("doc_id"), "doc_id", "left_semi"))
     rows = (
         stored(stats, "rule-statistics").where(~base_failed()).join(sample, "doc_id")
-        .select("doc_id", (F.col("quality") == 0).cast("int").alias("bad"), *[c.alias(n) for n, c in MEASURES.items()])
+        .select("doc_id", (F.col("quality") == 0).cast("int").alias("bad"), *[F.expr(c).alias(n) for n, c in MEASURES.items()])
         .collect()
     )
     return learn_rules([r.asDict() for r in sorted(rows)])
