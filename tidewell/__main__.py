@@ -63,7 +63,10 @@ def parse_args(argv: list[str] | None = None) -> argparse.Namespace:
     p.add_argument("--follow-links", action="store_true")
     p.add_argument("--max-depth", type=int)
     p.add_argument("--text", action="store_true", help="ingest_tree: store text instead of bytes")
-    return p.parse_args(argv)
+    args = p.parse_args(argv)
+    if args.job == "backfill_late_sends" and args.loaded_since is None:
+        p.error("backfill_late_sends needs --loaded-since")
+    return args
 
 
 def main(argv: list[str] | None = None) -> None:
@@ -75,7 +78,7 @@ def main(argv: list[str] | None = None) -> None:
     if args.job in CAMPAIGN_JOBS:
         df = CAMPAIGN_JOBS[args.job](spark, args.data, run)
     elif args.job in RECENT_JOBS:
-        df = RECENT_JOBS[args.job](spark, args.data, as_of=args.as_of)
+        df = RECENT_JOBS[args.job](spark, args.data, as_of=args.as_of, run=run)
     elif args.job == "stale_output_dates":
         cutoff = {"loaded_since": args.loaded_since} if args.loaded_since else {}
         df = cj.run_stale_output_dates(spark, args.data, run, **cutoff)

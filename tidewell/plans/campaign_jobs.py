@@ -65,19 +65,21 @@ def run_forward_response_extended(spark: SparkSession, data_dir: str, run: cp.Ca
 
 
 def run_recent_same_day_response(
-    spark: SparkSession, data_dir: str, as_of: dt.date | None = None, lookback: int = 90, settle: int = 2
+    spark: SparkSession, data_dir: str, as_of: dt.date | None = None, lookback: int = 90, settle: int = 2,
+    run: cp.CampaignRun = DEFAULT_RUN,
 ) -> DataFrame:
     """Scheduled daily run: same_day_response over ``[as_of - 90, as_of - 2]``; as_of defaults to today."""
     start, end = recent_period(as_of, lookback, settle)
-    return cp.same_day_response(*_inputs(spark, data_dir), DEFAULT_RUN.with_period(start, end))
+    return cp.same_day_response(*_inputs(spark, data_dir), run.with_period(start, end))
 
 
 def run_recent_forward_response(
-    spark: SparkSession, data_dir: str, as_of: dt.date | None = None, lookback: int = 90, settle: int = 2
+    spark: SparkSession, data_dir: str, as_of: dt.date | None = None, lookback: int = 90, settle: int = 2,
+    run: cp.CampaignRun = DEFAULT_RUN,
 ) -> DataFrame:
     """Scheduled daily run: forward_response over ``[as_of - 90, as_of - 2]``; as_of defaults to today."""
     start, end = recent_period(as_of, lookback, settle)
-    return cp.forward_response(*_inputs(spark, data_dir), DEFAULT_RUN.with_period(start, end))
+    return cp.forward_response(*_inputs(spark, data_dir), run.with_period(start, end))
 
 
 # Run date of the last scheduled run over the sample tables (they end 2024-04-30).

@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import GBTClassifier
-from pyspark.ml.feature import StringIndexer, VectorAssembler
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -53,20 +53,28 @@ def model_frame(rows: DataFrame) -> DataFrame:
     return rows.select("*", *cols)
 
 
+def encode_text_values(data: DataFrame, train: DataFrame, label: str, weight: float = 20.0) -> DataFrame:
+    """Adds ``i_<column>`` for each text column: the mean label of its value among the training rows.
+
+    Means of rare values are pulled towards the overall mean, as if ``weight`` more rows had it;
+    unseen values get the overall mean. Any number of distinct values works.
+    """
+    overall = train.agg(F.avg(label)).first()[0] or 0.0
+    for c in CATEGORICAL_FEATURES:
+        means = train.groupBy(f"c_{c}").agg(
+            ((F.sum(label) + weight * overall) / (F.count(label) + weight)).alias(f"i_{c}"))
+        data = data.join(means, f"c_{c}", "left").withColumn(f"i_{c}", F.coalesce(f"i_{c}", F.lit(overall)))
+    return data
+
+
 def response_pipeline(label: str, max_iter: int = 60, max_depth: int = 5, seed: int = 42) -> Pipeline:
-    # One indexer for all text columns: a single pass counts every column's values.
-    indexer = StringIndexer(
-        inputCols=[f"c_{c}" for c in CATEGORICAL_FEATURES],
-        outputCols=[f"i_{c}" for c in CATEGORICAL_FEATURES],
-        handleInvalid="keep",
-    )
     inputs = [f"f_{c}" for c in NUMERIC_FEATURES + DATE_FEATURES] + [f"i_{c}" for c in CATEGORICAL_FEATURES]
     assembler = VectorAssembler(inputCols=inputs, outputCol="features", handleInvalid="keep")
     gbt = GBTClassifier(
         labelCol=label, featuresCol="features", maxIter=max_iter, maxDepth=max_depth,
         maxBins=64, stepSize=0.1, subsamplingRate=0.8, seed=seed,
     )
-    return Pipeline(stages=[indexer, assembler, gbt])
+    return Pipeline(stages=[assembler, gbt])
 
 
 def train_and_score(rows: DataFrame, label: str, split_col: str = "rand_index") -> DataFrame:
@@ -81,6 +89,7 @@ def train_and_score(rows: DataFrame, label: str, split_col: str = "rand_index")
     data = model_frame(rows.where(F.col("snapshot_date").isNotNull())).withColumn(
         label, F.col(label).cast("double")
     ).checkpoint()
+    data = encode_text_values(data, data.where(F.col(split_col) < TRAIN_SHARE), label).checkpoint()
     train = data.where(F.col(split_col) < TRAIN_SHARE)
     test = data.where(F.col(split_col) >= TRAIN_SHARE)
     model = response_pipeline(label).fit(train)

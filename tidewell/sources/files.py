@@ -44,8 +44,6 @@ IS_DIRECTORY = "is_directory"
 NOT_A_DIRECTORY = "not_a_directory"
 INVALID_UTF8 = "invalid_utf8"
 
-# Most links followed while resolving one path before it counts as missing.
-MAX_LINK_HOPS = 40
 # Payload bytes gathered before a batch of file contents is handed to Spark.
 BATCH_BYTES = 32 * 1024 * 1024
 BATCH_ROWS = 1024
@@ -128,10 +126,14 @@ class TreeResolver:
 
     def _resolve(self, parts: list[str]) -> tuple[str | None, str | None, str | None]:
         cur: list[str] = []
-        pending = list(parts)
-        hops = 0
+        pending: deque[str | tuple[str]] = deque(parts)
+        # Links whose targets are being followed: one that leads back to itself never ends.
+        following: set[str] = set()
         while pending:
-            seg = pending.pop(0)
+            seg = pending.popleft()
+            if isinstance(seg, tuple):
+                following.discard(seg[0])
+                continue
             if seg in ("", "."):
                 continue
             if seg == "..":
@@ -147,15 +149,15 @@ class TreeResolver:
             except OSError:
                 return None, None, NOT_FOUND
             if stat.S_ISLNK(st.st_mode):
-                hops += 1
-                if hops > MAX_LINK_HOPS:
+                if here in following:
                     return None, None, NOT_FOUND
+                following.add(here)
                 target = os.readlink(here)
                 if target.startswith("/"):
                     return None, None, OUTSIDE_ROOT
-                pending = target.split("/") + pending
+                pending.extendleft([(here,), *reversed(target.split("/"))])
                 continue
-            if pending and not stat.S_ISDIR(st.st_mode):
+            if any(isinstance(p, str) for p in pending) and not stat.S_ISDIR(st.st_mode):
                 return None, None, NOT_FOUND
             cur.append(seg)
         st = os.stat(self._abs(cur))

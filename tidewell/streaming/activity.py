@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from tidewell.streaming import ANY_AGE
+
 ACTIVITY_SCHEMA = T.StructType([
     T.StructField("user_id", T.LongType()),
     T.StructField("active_date", T.DateType()),
@@ -37,7 +39,7 @@ def start_distinct_active_days(
     available_now: bool = True,
 ) -> StreamingQuery:
     """Stream Parquet activity files from ``source_dir`` into the distinct-days table."""
-    activity = spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(source_dir)
+    activity = spark.readStream.schema(schema).option("maxFileAge", ANY_AGE).option("recursiveFileLookup", "true").parquet(source_dir)
     writer = (
         distinct_days_stream(activity)
         .writeStream.format("parquet")

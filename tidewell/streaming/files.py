@@ -28,6 +28,7 @@ from pyspark.sql.utils import AnalysisException
 
 from tidewell.plans.ingest import regular_files
 from tidewell.sources import files as fs
+from tidewell.streaming import ANY_AGE
 
 MANIFEST_SCHEMA = T.StructType([T.StructField("path", T.StringType())])
 
@@ -67,7 +68,7 @@ def start_file_ingest(
     available_now: bool = True,
 ) -> StreamingQuery:
     """Stream announced files into an append-only ``path, length, content`` table."""
-    manifest = spark.readStream.schema(MANIFEST_SCHEMA).parquet(manifest_dir)
+    manifest = spark.readStream.schema(MANIFEST_SCHEMA).option("maxFileAge", ANY_AGE).parquet(manifest_dir)
     writer = (
         ingested_files(manifest, root)
         .writeStream.format("parquet")

@@ -18,11 +18,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tidewell.streaming import ANY_AGE
+
 
 def message_field(body: str | Column = "value") -> Column:
-    """The ``message`` string of a JSON object line, or ``''``."""
+    """The ``message`` string of a JSON object line, or ``''``.
+
+    The whole line must be one strict JSON value: text behind the object, single quotes or a
+    field given twice make it invalid.
+    """
     col = F.col(body) if isinstance(body, str) else body
-    return F.coalesce(F.get_json_object(col, "$.message"), F.lit(""))
+    parsed = F.try_parse_json(F.concat(F.lit("["), col, F.lit("]")))
+    single = parsed.isNotNull() & F.try_variant_get(parsed, "$[1]", "variant").isNull()
+    return F.coalesce(F.when(single, F.get_json_object(col, "$.message")), F.lit(""))
 
 
 def messages(lines: DataFrame, body: str = "value") -> DataFrame:
@@ -32,7 +40,10 @@ def messages(lines: DataFrame, body: str = "value") -> DataFrame:
 
 def read_message_lines(spark: SparkSession, source_dir: str, files_per_trigger: int | None = None) -> DataFrame:
     """Stream the lines of text files arriving under ``source_dir`` (subfolders included)."""
-    reader = spark.readStream.format("text").option("recursiveFileLookup", "true")
+    reader = (
+        spark.readStream.format("text").option("recursiveFileLookup", "true")
+        .option("lineSep", "\n").option("maxFileAge", ANY_AGE)
+    )
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     return reader.load(source_dir)
