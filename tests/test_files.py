@@ -165,3 +165,16 @@ def test_walk_depth_limit_with_local_expansion(spark, tree):
     assert max(r.depth for r in limited) == 2
     assert "ld/k" in {r.path for r in limited}
     assert fs.walk_tree(spark, tree, max_depth=0).count() == 0
+
+
+def test_long_link_chains_resolve_and_loops_end(tmp_path):
+    (tmp_path / "l45").write_text("x")
+    for k in range(45):
+        (tmp_path / f"l{k}").symlink_to(f"l{k + 1}")
+    (tmp_path / "a").symlink_to("b/x")
+    (tmp_path / "b").symlink_to("a")
+    (tmp_path / "again").symlink_to("l0")
+    resolver = fs.TreeResolver(str(tmp_path))
+    assert resolver.resolve("l0") == ("l45", "file", None)
+    assert resolver.resolve("again") == ("l45", "file", None)
+    assert resolver.resolve("a") == (None, None, fs.NOT_FOUND)

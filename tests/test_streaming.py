@@ -75,3 +75,15 @@ def test_file_ingest_stream_once_per_file(spark, tmp_path):
     got = {r.path: bytes(r.content) for r in spark.read.parquet(table).collect()}
     assert got == {"a/.hidden": b"h", "a/empty": b"", "b/_new": b"n"}
     assert spark.read.parquet(table).count() == 3
+
+
+def test_message_lines_old_files_and_strict_json(spark, tmp_path):
+    """Lines made up for the test: a file far older than the rest, a raw CR, text behind an object."""
+    source, table = tmp_path / "in", str(tmp_path / "out")
+    source.mkdir()
+    (source / "new.json").write_bytes(b'{"message":"a"} trailing\n{"message":"b"}\n{\'message\':\'c\'}\n{"message":"d"}\r{"x":1}\n')
+    msg_stream.start_message_log(spark, str(source), table, str(tmp_path / "ckpt")).awaitTermination()
+    (source / "old.json").write_bytes(b'{"message":"late"}\n')
+    os.utime(source / "old.json", (1_000_000_000, 1_000_000_000))
+    msg_stream.start_message_log(spark, str(source), table, str(tmp_path / "ckpt")).awaitTermination()
+    assert sorted(r.message for r in spark.read.parquet(table).collect()) == ["", "", "", "b", "late"]
