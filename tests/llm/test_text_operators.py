@@ -32,6 +32,11 @@ def texts() -> list[tuple]:
     vocabulary = [f"w{k}é" for k in range(300)]
     made = [" ".join(draw.choices(vocabulary, k=120)) for _ in range(12)]
     near = [" ".join(["changed", *m.split()[1:]]) for m in made[:4]]
+    for k in range(12):  # about as near as the joins ask for, with a passage that others hold too
+        changed = [*made[k % 3].split(), *made[11].split()[:40 * (k % 2)]]
+        for at in draw.sample(range(len(changed)), 1 + k % 4):
+            changed[at] = f"new{k}"
+        near.append(" ".join(changed))
     mixed = [made[5] + "\n" + made[6][:400], "lead in " + made[6]]
     odd = [None, "", " \n\t ", "one", "One", "a b", "aa " * 400, "x" * 900, "x" * 901, made[0], made[0], "é" * 150]
     return list(enumerate(made + near + mixed + odd))

@@ -43,36 +43,42 @@ def _bands(percent: int, upto: int) -> tuple[int, ...]:
 
 @lru_cache(maxsize=None)
 def _parts(percent: int, largest: int) -> tuple[int, int]:
-    """(parts, empty parts to spare) for sets of up to ``largest`` shingles.
+    """(parts, equal parts beyond the first) of near sets of up to ``largest`` shingles.
 
     Near sets differ in at most ``d`` shingles, so of d + 1 + s parts at least s + 1 are equal.
-    A set with at most s empty parts thus shares a part that isn't empty.
     """
     d = 2 * largest * (100 - percent) // (100 + percent)
-    # A part holds (100 + percent) / (2 * (100 - percent)) shingles on average: some are empty.
-    spare = min(d, 2 + int(20 * d * np.exp(-(100 + percent) / (2 * (100 - percent)))))
+    # A part holds (100 + percent) / (3 * (100 - percent)) shingles on average: some are empty.
+    spare = min(d, 2 + d // 2 + int(3 * d * np.exp(-(100 + percent) / (3 * (100 - percent)))))
     return d + 1 + spare, spare
 
 
-def signatures(shingles: np.ndarray, percent: int) -> np.ndarray:
-    """Hashes of the parts of a set, of which near sets have one in common."""
+def signatures(shingles: np.ndarray, percent: int) -> tuple[np.ndarray, list[int]]:
+    """Hashes of the parts of a set, and how many equal ones near sets have beyond the first.
+
+    There are two series of parts, for near sets of the same and of the neighbouring band; the
+    last bit of a hash tells them apart.
+    """
     n = len(shingles)
     if not n:
-        return np.empty(0, np.uint64)
+        return np.empty(0, np.uint64), [0, 0]
     edges = _bands(percent, 1 << (2 * n).bit_length())
     band = int(np.searchsorted(edges, n, "right"))
     sums = np.concatenate(([np.uint64(0)], np.cumsum(mix(shingles), dtype=np.uint64)))
-    found = []
+    found, more = [], [0, 0]
     for level in (band, band + 1):  # the second meets documents of the next band
         parts, spare = _parts(percent, edges[level] - 1)
         at = np.searchsorted(shingles, np.arange(1, parts, dtype=np.uint64) * np.uint64((2**64 - 1) // parts))
         at = np.concatenate(([0], at, [n]))
         full = at[1:] > at[:-1]
-        if parts - full.sum() > spare:
+        empty = parts - int(full.sum())
+        if empty > spare:
             full[:] = True
+        more[level % 2] = max(0, spare - empty)
         part = np.flatnonzero(full)
-        found.append(mix((sums[at[part + 1]] - sums[at[part]]) + mix(part.astype(np.uint64) * np.uint64(4096) + np.uint64(level))))
-    return np.concatenate(found)
+        hashed = mix((sums[at[part + 1]] - sums[at[part]]) + mix(part.astype(np.uint64) * np.uint64(4096) + np.uint64(level)))
+        found.append(hashed & ~np.uint64(1) | np.uint64(level % 2))
+    return np.concatenate(found), more
 
 
 def shared(shingles: np.ndarray, others: np.ndarray) -> int:
@@ -127,10 +133,11 @@ def join_documents(docs: DataFrame, size: int, percent: int) -> DataFrame:
             for at in range(0, len(b), 500):
                 part = b.iloc[at:at + 500]
                 sets = [shingler.shingles(t) for t in part["text"]]
+                signed = [signatures(s, percent) for s in sets]
                 yield pd.DataFrame({
                     "doc_id": part["doc_id"], "n_shingles": [len(s) for s in sets],
                     "set_key": [int(mix(s).sum(dtype=np.uint64).view(np.int64)) for s in sets],
-                    "parts": [signatures(s, percent).view(np.int64) for s in sets]})
+                    "parts": [parts.view(np.int64) for parts, _ in signed], "more": [more for _, more in signed]})
 
     def listed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         shingler = Shingler(size)
@@ -141,14 +148,12 @@ def join_documents(docs: DataFrame, size: int, percent: int) -> DataFrame:
                                     "shingles": [shingler.shingles(t).view(np.int64) for t in part["text"]]})
 
     every = stored(docs.select("doc_id", "text").mapInPandas(
-        summarised, f"doc_id {id_type}, n_shingles long, set_key long, parts array<long>"), "shingle-parts")
+        summarised, f"doc_id {id_type}, n_shingles long, set_key long, parts array<long>, more array<int>"), "shingle-parts")
     texts = stored(
         every.where("n_shingles > 0").groupBy("n_shingles", "set_key")
-        .agg(F.min("doc_id").alias("id"), F.min_by("parts", "doc_id").alias("parts")), "distinct-sets")
-    in_part = Window.partitionBy("part").orderBy("id").rowsBetween(Window.unboundedPreceding, 0)
-    agreeing = stored(
-        texts.select("id", F.explode("parts").alias("part"))
-        .withColumn("first", F.first("id").over(in_part)).where("first <> id"), "equal-parts")
+        .agg(F.min("doc_id").alias("id"), F.min_by(F.struct("parts", "more"), "doc_id").alias("signed"))
+        .select("n_shingles", "set_key", "id", "signed.*"), "distinct-sets")
+    agreeing = stored(_equal_parts(texts), "equal-parts")
     regions = _regions(agreeing, texts.select("id", F.col("n_shingles").alias("n")))
     sets = stored(
         docs.select("doc_id", "text").join(
@@ -162,6 +167,25 @@ def join_documents(docs: DataFrame, size: int, percent: int) -> DataFrame:
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
+def _equal_parts(texts: DataFrame) -> DataFrame:
+    """(part, id, first): documents that agree on a part, beside the first of them.
+
+    Near documents agree on ``more`` parts and another one, so the rarest part they share is left
+    when each gives up its ``more`` most frequent ones. A document that merely holds a common
+    passage gives up all parts of that passage.
+    """
+    same_part = Window.partitionBy("part")
+    of_series = Window.partitionBy("id", F.col("part").bitwiseAND(1)).orderBy(F.desc("holders"), "part")
+    shared_parts = texts.select("id", F.explode("parts").alias("part")).withColumn(
+        "holders", F.count("*").over(same_part)).where("holders > 1")
+    return (
+        shared_parts.withColumn("place", F.row_number().over(of_series)).join(texts.select("id", "more"), "id")
+        .where(F.col("place") > F.get("more", F.col("part").bitwiseAND(1).cast("int")))
+        .select("id", "part", F.first("id").over(same_part.orderBy("id").rowsBetween(Window.unboundedPreceding, 0)).alias("first"))
+        .where("first <> id")
+    )
+
+
 def _with_totals(regions: DataFrame) -> DataFrame:
     """Adds each region's shingles and its pivot, the smallest id."""
     return regions.join(regions.groupBy("region").agg(F.sum("n").alias("total"), F.min("id").alias("pivot")), "region")
