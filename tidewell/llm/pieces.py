@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -21,11 +21,23 @@ from pyspark.sql import functions as F
 from tidewell.llm.common import read_table
 
 SPACE = "▁"
-#: No piece goes on with a space after another character.
-UNIT = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 MAX_CACHED = 400_000
 
 
+def unit_pattern(pieces: Iterable[str]) -> re.Pattern:
+    """Matches stretches of text that no piece reaches across, so each is encoded for itself.
+
+    No piece goes on with a space after another character. Where none joins a letter to another
+    kind of character either, words end before their punctuation.
+    """
+    joined = {piece[k:k + 2] for piece in pieces for k in range(len(piece) - 1)}
+    letters = {c for pair in joined for c in pair if c.isalpha()}
+    if not letters or any((a in letters) != (b in letters) for a, b in joined if a != SPACE):
+        return re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
+    letter = "".join(sorted(letters))
+    return re.compile(f"{SPACE}*[{letter}]+|{SPACE}*[^{SPACE}{letter}]+|{SPACE}+")
+
+
 class PieceCoder:
     """Encodes and decodes with the pieces of one model file (BPE with byte fallback)."""
 
@@ -44,8 +56,15 @@ class PieceCoder:
         for byte, i in self.byte_ids.items():
             self.bytes[i] = bytes([byte])
         self.longest = max(map(len, self.ids))
-        self.begun = {piece[:k] for piece in self.ids for k in range(1, len(piece))}
-        self.apart: dict[tuple[str, str], bool] = {}
+        self.unit = unit_pattern(self.ids)
+        self.tree: dict = {}  # by character; a piece or single character that ends at a node is its entry ""
+        for piece in {*self.ids, *"".join(self.ids)}:
+            node = self.tree
+            for c in piece:
+                node = node.setdefault(c, {})
+            node[""] = piece
+        self.apart: dict[str, dict[str, bool]] = {}  # by the left piece, then the right one
+        self.n_pairs = 0
         self.units: dict[str, list[int]] = {}
 
     def _merged(self, text: str) -> list[str]:
@@ -61,7 +80,8 @@ class PieceCoder:
         return parts
 
     def _stay_apart(self, left: str, right: str) -> bool:
-        known = self.apart[left, right] = self._merged(left + right) == [left, right]
+        known = self.apart[left][right] = self._merged(left + right) == [left, right]
+        self.n_pairs += 1
         return known
 
     def _piece_ids(self, piece: str) -> list[int]:
@@ -70,11 +90,10 @@ class PieceCoder:
 
     def search(self, text: str) -> Iterator[int]:
         """Ids of a text of any length, committed as soon as they are certain."""
-        ids, begun, apart = self.ids, self.begun, self.apart
         back = {0: (0, "")}  # end of a piece: its start and the piece
-        done = 0
+        done, window = 0, 4 * self.longest
         for start in range(len(text) + 1):
-            if start - done > 4 * self.longest or start == len(text):
+            if start == len(text) or start - done > window:
                 # All further paths leave from an open end: go back until they share a boundary.
                 ends = {end for end in back if end >= start}
                 while len(ends) > 1:
@@ -93,24 +112,31 @@ class PieceCoder:
             if start not in back:
                 continue
             before = back[start][1]
-            for end in range(start + 1, min(len(text), start + self.longest) + 1):
-                piece = text[start:end]
-                if (piece in ids or end == start + 1) and end not in back:
-                    fits = not before or apart.get((before, piece))
+            known = self.apart.setdefault(before, {})
+            node, end = self.tree, start
+            for c in text[start:start + self.longest]:
+                node = node.get(c)
+                if node is None:
+                    break
+                end += 1
+                if "" in node and end not in back:
+                    piece = node[""]
+                    fits = not before or known.get(piece)
                     if fits is None:
                         fits = self._stay_apart(before, piece)
                     if fits:
                         back[end] = start, piece
-                if piece not in begun:
-                    break
+            if end == start < len(text):  # a character of no piece stands alone
+                back[end + 1] = start, text[start]
 
     def encode(self, text: str | None) -> list[int]:
         ids: list[int] = []
         if text:
-            if len(self.units) > MAX_CACHED or len(self.apart) > MAX_CACHED:
+            if len(self.units) > MAX_CACHED or self.n_pairs > MAX_CACHED:
                 self.units.clear()
                 self.apart.clear()
-            for unit in UNIT.findall(SPACE + text.replace(" ", SPACE)):
+                self.n_pairs = 0
+            for unit in self.unit.findall(SPACE + text.replace(" ", SPACE)):
                 found = self.units.get(unit)
                 if found is None:
                     found = list(self.search(unit))
