@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import errno
 import os
 
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from tidewell.plans import ingest, requests
 from tidewell.sources import files as fs
@@ -178,3 +181,58 @@ def test_long_link_chains_resolve_and_loops_end(tmp_path):
     assert resolver.resolve("l0") == ("l45", "file", None)
     assert resolver.resolve("again") == ("l45", "file", None)
     assert resolver.resolve("a") == (None, None, fs.NOT_FOUND)
+
+
+def test_walk_task_keeps_to_its_budget(tmp_path):
+    for folder in range(50):
+        (tmp_path / f"d{folder}").mkdir()
+        for name in range(100):
+            (tmp_path / f"d{folder}" / str(name)).touch()
+    start = pa.RecordBatch.from_pylist([{"path": "", "real_path": "", "depth": 0, "ancestors": []}])
+    rows = pa.Table.from_batches(
+        fs._list_folders(iter([start]), str(tmp_path), follow_links=False, carry_walk=True, budget=60)).to_pylist()
+    listed = [r for r in rows if r["ancestors"] is None]
+    left = {r["path"] for r in rows if r["ancestors"] is not None}
+    assert len(listed) <= 50 + 60 + 100
+    assert {r["path"] for r in listed if r["is_directory"]} - {r["parent"] for r in listed} == left
+
+
+def test_few_input_partitions_still_read_in_many_tasks(spark, tree):
+    paths = _paths(spark, ["a.txt"] * 3000).coalesce(1)
+    tasks = fs.read_binary_files(paths, tree).select(F.spark_partition_id().alias("task")).distinct().count()
+    assert tasks == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_read_failures_are_told_apart(tmp_path, monkeypatch):
+    os.mkfifo(tmp_path / "pipe")
+    (tmp_path / "file").touch()
+    resolver = fs.TreeResolver(str(tmp_path))
+    assert resolver.resolve("pipe") == (None, None, fs.UNREADABLE)
+    assert resolver.resolve("x" * 300) == (None, None, fs.NOT_FOUND)
+
+    def fail_with(error):
+        def fail(path):
+            raise error
+        monkeypatch.setattr(fs.os, "lstat", fail)
+
+    fail_with(PermissionError())
+    assert resolver.resolve("file") == (None, None, fs.UNREADABLE)
+    fail_with(OSError(errno.EIO, "passing"))
+    with pytest.raises(OSError, match="passing"):
+        resolver.resolve("other")
+
+
+def test_unlistable_folders_are_reported(spark, tree, tmp_path, monkeypatch):
+    inventory = fs.walk_tree(spark, tree)
+    closed = spark.createDataFrame([("closed", fs.UNREADABLE)], "parent string, error string")
+    monkeypatch.setattr(fs, "walk_tree", lambda *args: inventory.unionByName(closed, allowMissingColumns=True))
+    rows = ingest.ingest_tree(spark, tree, str(tmp_path / "out")).where("error IS NOT NULL").collect()
+    assert [(r.path, r.error, r.content) for r in rows] == [("closed", fs.UNREADABLE, None)]
+
+    monkeypatch.setattr(fs, "list_directories", lambda folders, root: closed.select(
+        F.lit("sub").alias("parent"), *(F.lit(None).cast(t).alias(c) for c, t in (
+            ("name", "string"), ("is_directory", "boolean"), ("is_symlink", "boolean"))), "error"))
+    log = spark.createDataFrame([(1, requests.BROWSE, "sub")], "request_id long, route string, path string")
+    assert [r.error for r in requests.browse_requested_folders(log, tree).collect()] == [fs.UNREADABLE]
+    (answer,) = requests.answer_path_requests(log, tree).collect()
+    assert (answer.status, answer.error, answer.entries) == (500, fs.UNREADABLE, None)

@@ -18,15 +18,14 @@ def ingest_tree(spark: SparkSession, root: str, output_path: str, as_text: bool
 
     Hidden and empty files are included. Rows are ``path, name, length,
     content, error`` (``text`` instead of ``content`` with ``as_text``;
-    files that are not valid UTF-8 then carry ``invalid_utf8``). The
+    files that are not valid UTF-8 then carry ``invalid_utf8``). A folder
+    that cannot be listed gives one row with its path and error. The
     table is written as Parquet to ``output_path`` and read back.
     """
     inventory = fs.walk_tree(spark, root)
-    # A folder's entries sit in the partition of the task that listed it, and
-    # one folder may hold a large share of all files: deal the paths out
-    # round-robin so the reads are spread evenly over the cluster.
-    spread = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    paths = regular_files(inventory).select("path").repartition(spread)
+    paths = regular_files(inventory).select("path")
     data = fs.read_text_files(paths, root) if as_text else fs.read_binary_files(paths, root)
+    unlisted = inventory.where(F.col("error").isNotNull()).select(F.col("parent").alias("path"), "error")
+    data = data.unionByName(unlisted, allowMissingColumns=True)
     data.write.mode("errorifexists").parquet(output_path)
     return spark.read.parquet(output_path)

@@ -57,11 +57,9 @@ def resolve_request_paths(requests: DataFrame, root: str) -> DataFrame:
 
 
 def _folder_listings(targets: DataFrame, root: str) -> DataFrame:
-    """Children of each distinct resolved folder, keyed by ``resolved_path``."""
+    """Children of each distinct resolved folder, or its error, keyed by ``resolved_path``."""
     listing = fs.list_directories(targets.select(F.col("resolved_path").alias("path")).distinct(), root)
-    return listing.where(F.col("error").isNull()).select(
-        F.col("parent").alias("resolved_path"), "name", "is_directory", "is_symlink"
-    )
+    return listing.select(F.col("parent").alias("resolved_path"), "name", "is_directory", "is_symlink", "error")
 
 
 def browse_requested_folders(requests: DataFrame, root: str) -> DataFrame:
@@ -72,8 +70,8 @@ def browse_requested_folders(requests: DataFrame, root: str) -> DataFrame:
     browsed = requests.where(F.col("route") == BROWSE).select("request_id", "path")
     answers = _answers(browsed, root)
     good = answers.where(F.col("error").isNull() & (F.col("kind") == "dir"))
-    children = good.join(_folder_listings(good, root), "resolved_path", "inner").select(
-        "_sent", "name", "is_directory", "is_symlink", F.lit(None).cast("string").alias("error")
+    children = good.select("_sent", "resolved_path").join(_folder_listings(good, root), "resolved_path", "inner").select(
+        "_sent", "name", "is_directory", "is_symlink", "error"
     )
     failed = answers.where(F.col("error").isNotNull() | (F.col("kind") != "dir")).select(
         "_sent",
@@ -141,7 +139,8 @@ def answer_path_requests(requests: DataFrame, root: str) -> DataFrame:
     answers = _answers(requests.select("route", "path"), root, with_route=True)
     ok = F.col("error").isNull()
     folders = answers.where(ok & (F.col("route") == BROWSE) & (F.col("kind") == "dir"))
-    counts = _folder_listings(folders, root).groupBy("resolved_path").agg(F.count(F.lit(1)).alias("_entries"))
+    counts = _folder_listings(folders, root).groupBy("resolved_path").agg(
+        F.count("name").alias("_entries"), F.max("error").alias("_list_error"))
     raw = _file_payloads(answers.where(F.col("route").isin(DOWNLOAD, PREVIEW)), root, as_text=False)
     decoded = F.col("content").cast("string")
     valid = F.is_valid_utf8(decoded)
@@ -157,7 +156,12 @@ def answer_path_requests(requests: DataFrame, root: str) -> DataFrame:
     described = answers.join(counts, "resolved_path", "left").join(payloads, "resolved_path", "left")
     route = F.col("route")
     error = (
-        F.when(route == BROWSE, F.coalesce(F.col("error"), F.when(F.col("kind") != "dir", F.lit(fs.NOT_A_DIRECTORY))))
+        F.when(
+            route == BROWSE,
+            F.coalesce(
+                F.col("error"), F.when(F.col("kind") != "dir", F.lit(fs.NOT_A_DIRECTORY)), F.col("_list_error")
+            ),
+        )
         .when(
             route == DOWNLOAD,
             F.coalesce(F.col("error"), F.when(F.col("kind") == "dir", F.lit(fs.IS_DIRECTORY)), F.col("_read_error")),

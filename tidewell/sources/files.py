@@ -12,7 +12,9 @@ bytes, so one task never holds more than a batch of file contents.
 Failures are rows, not exceptions: a path that is missing, leaves the
 root or has the wrong kind gets a null payload and an ``error`` code
 (``not_found``, ``outside_root``, ``is_directory``, ``not_a_directory``,
-``invalid_utf8``), and the job goes on.
+``invalid_utf8``, ``unreadable`` where the job lacks the right to it or it
+is no plain file), and the job goes on. Other failures, such as those of a
+network drive, may pass: they end the task, which Spark then tries again.
 
 Resolution rules (the same everywhere):
 
@@ -26,6 +28,7 @@ Resolution rules (the same everywhere):
 
 from __future__ import annotations
 
+import errno
 import os
 import stat
 from collections import deque
@@ -43,6 +46,7 @@ OUTSIDE_ROOT = "outside_root"
 IS_DIRECTORY = "is_directory"
 NOT_A_DIRECTORY = "not_a_directory"
 INVALID_UTF8 = "invalid_utf8"
+UNREADABLE = "unreadable"
 
 # Payload bytes gathered before a batch of file contents is handed to Spark.
 BATCH_BYTES = 32 * 1024 * 1024
@@ -90,6 +94,20 @@ def split_request(path: str | None) -> tuple[list[str] | None, str | None]:
     return parts, None
 
 
+def failure_code(error: OSError) -> str:
+    """Code of a lasting failure; any other one is raised again."""
+    if isinstance(error, PermissionError):
+        return UNREADABLE
+    if isinstance(error, (FileNotFoundError, NotADirectoryError)) or error.errno == errno.ENAMETOOLONG:
+        return NOT_FOUND
+    raise error
+
+
+def spread(paths: DataFrame) -> DataFrame:
+    """Deal rows out over tasks: a short path may stand for much file work."""
+    return paths.repartition(int(paths.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+
+
 def join_rel(parent: str, name: str) -> str:
     return f"{parent}/{name}" if parent else name
 
@@ -144,10 +162,8 @@ class TreeResolver:
             here = self._abs(cur + [seg])
             try:
                 st = os.lstat(here)
-            except (FileNotFoundError, NotADirectoryError):
-                return None, None, NOT_FOUND
-            except OSError:
-                return None, None, NOT_FOUND
+            except OSError as error:
+                return None, None, failure_code(error)
             if stat.S_ISLNK(st.st_mode):
                 if here in following:
                     return None, None, NOT_FOUND
@@ -160,9 +176,10 @@ class TreeResolver:
             if any(isinstance(p, str) for p in pending) and not stat.S_ISDIR(st.st_mode):
                 return None, None, NOT_FOUND
             cur.append(seg)
-        st = os.stat(self._abs(cur))
-        kind = "dir" if stat.S_ISDIR(st.st_mode) else "file"
-        return "/".join(cur), kind, None
+        mode = os.stat(self._abs(cur)).st_mode
+        if not stat.S_ISDIR(mode) and not stat.S_ISREG(mode):
+            return None, None, UNREADABLE  # opening a pipe would wait forever
+        return "/".join(cur), "dir" if stat.S_ISDIR(mode) else "file", None
 
     def child(self, real_parent: str, entry: os.DirEntry) -> tuple[str | None, bool]:
         """Real location of a folder's child and whether it is (or leads to) a folder."""
@@ -250,7 +267,7 @@ def resolve_paths(df: DataFrame, root: str, path_col: str = "path") -> DataFrame
                 batch.columns + extra, names=batch.schema.names + ["resolved_path", "kind", "error"]
             )
 
-    return df.mapInArrow(run, out_schema)
+    return spread(df).mapInArrow(run, out_schema)
 
 
 # ---------------------------------------------------------------- list
@@ -258,8 +275,6 @@ def resolve_paths(df: DataFrame, root: str, path_col: str = "path") -> DataFrame
 _WALK_FIELDS = [
     T.StructField("depth", T.IntegerType()),
     T.StructField("real_path", T.StringType()),
-    T.StructField("enter", T.BooleanType()),
-    T.StructField("expanded", T.BooleanType()),
     T.StructField("ancestors", T.ArrayType(T.StringType())),
 ]
 _WALK_SCHEMA = T.StructType(LISTING_SCHEMA.fields + _WALK_FIELDS)
@@ -281,72 +296,79 @@ def _list_folders(
 
     With ``carry_walk``, input rows carry the folder's real location, its
     depth and the real locations above it, and subfolders found are
-    listed in this same task, breadth first, while the task has listed
-    fewer than ``budget`` entries; their rows say ``expanded``. Subfolders
-    beyond the budget (``enter`` but not ``expanded``) are left for the
-    next level. ``enter`` is false for links unless ``follow_links``, for
-    links back to the real location of the listed folder or one above
-    it, and at ``max_depth``.
+    listed in this same task, breadth first, until it has listed
+    ``budget`` entries. Each subfolder still unlisted then gives one more
+    row, the only kind with ``ancestors``, for the next level. Links are
+    not entered unless ``follow_links``, nor when they lead back to the
+    real location of the listed folder or one above it; nothing is at
+    ``max_depth``.
     """
     resolver = TreeResolver(root)
     writer = _BatchWriter(_WALK_SCHEMA)
     listed_here = 0
+    found: deque[tuple] = deque()
 
-    for batch in batches:
-        paths = _column(batch, "path")
-        reals = _column(batch, "real_path") if carry_walk else [None] * len(paths)
-        depths = _column(batch, "depth") if carry_walk else [0] * len(paths)
-        ancestors_col = _column(batch, "ancestors") if carry_walk else [[] for _ in paths]
-        queue = deque(zip(paths, reals, depths, ancestors_col))
-        while queue:
-            listed, real, depth, ancestors = queue.popleft()
-            listed = listed if listed is not None else ""
-            if not carry_walk:
-                real, kind, err = resolver.resolve(listed)
-                if err is None and kind != "dir":
-                    err = NOT_A_DIRECTORY
-                if err:
-                    out = writer.add(parent=listed, error=err)
-                    if out is not None:
-                        yield out
-                    continue
-            folder = resolver._abs(real.split("/") if real else [])
+    def folders() -> Iterator[tuple]:
+        for batch in batches:
+            paths = _column(batch, "path")
+            if carry_walk:
+                yield from zip(paths, *(_column(batch, c) for c in ("real_path", "depth", "ancestors")))
+            else:
+                yield from ((path, None, 0, []) for path in paths)
+        while found and listed_here < budget:
+            yield found.popleft()
+
+    def left_over(path: str, real: str, depth: int, above: list[str]) -> pa.RecordBatch | None:
+        return writer.add(path=path, real_path=real, depth=depth, ancestors=above)
+
+    for listed, real, depth, ancestors in folders():
+        listed = listed if listed is not None else ""
+        err = None
+        if not carry_walk:
+            real, kind, err = resolver.resolve(listed)
+            if err is None and kind != "dir":
+                err = NOT_A_DIRECTORY
+        if err is None:
             try:
                 # Streamed, not materialized: one folder may hold a large share of all files.
-                entries = os.scandir(folder)
-            except OSError:
-                out = writer.add(parent=listed, error=NOT_FOUND)
+                entries = os.scandir(resolver._abs(real.split("/") if real else []))
+            except OSError as error:
+                err = failure_code(error)
+        if err:
+            out = writer.add(parent=listed, error=err)
+            if out is not None:
+                yield out
+            continue
+        above = [*ancestors, real]
+        child_depth = depth + 1
+        deeper = carry_walk and (max_depth is None or child_depth < max_depth)
+        with entries:
+            for entry in entries:
+                is_link = entry.is_symlink()
+                child_real, is_dir = resolver.child(real, entry)
+                listed_here += 1
+                path = join_rel(listed, entry.name)
+                out = writer.add(
+                    parent=listed,
+                    name=entry.name,
+                    path=path,
+                    is_directory=is_dir,
+                    is_symlink=is_link,
+                    depth=child_depth,
+                    real_path=child_real,
+                )
                 if out is not None:
                     yield out
-                continue
-            above = list(ancestors or []) + [real]
-            child_depth = (depth or 0) + 1
-            deeper = max_depth is None or child_depth < max_depth
-            with entries:
-                for entry in entries:
-                    is_link = entry.is_symlink()
-                    child_real, is_dir = resolver.child(real, entry)
-                    enter = deeper and is_dir and (not is_link or (follow_links and child_real not in above))
-                    expand = enter and listed_here < budget
-                    listed_here += 1
-                    path = join_rel(listed, entry.name)
-                    if expand:
-                        queue.append((path, child_real, child_depth, above))
-                    out = writer.add(
-                        parent=listed,
-                        name=entry.name,
-                        path=path,
-                        is_directory=is_dir,
-                        is_symlink=is_link,
-                        error=None,
-                        depth=child_depth,
-                        real_path=child_real,
-                        enter=enter,
-                        expanded=expand,
-                        ancestors=above,
-                    )
-                    if out is not None:
+                if deeper and is_dir and (not is_link or (follow_links and child_real not in above)):
+                    folder = (path, child_real, child_depth, above)
+                    if listed_here < budget:
+                        found.append(folder)
+                    elif (out := left_over(*folder)) is not None:
                         yield out
+    for folder in found:
+        out = left_over(*folder)
+        if out is not None:
+            yield out
     last = writer.flush()
     if last is not None:
         yield last
@@ -366,7 +388,7 @@ def list_directories(dirs: DataFrame, root: str, path_col: str = "path") -> Data
     def run(batches):
         return _list_folders(batches, root, follow_links=False, carry_walk=False)
 
-    listed = folders.mapInArrow(run, _WALK_SCHEMA)
+    listed = spread(folders).mapInArrow(run, _WALK_SCHEMA)
     return listed.select(*LISTING_SCHEMA.fieldNames())
 
 
@@ -414,10 +436,10 @@ def walk_tree(
         )
 
     while n_frontier:
-        spread = frontier.repartition(max(1, min(parallelism, n_frontier)))
-        level = spread.mapInArrow(run, _WALK_SCHEMA).checkpoint()
-        levels.append(level)
-        frontier = level.where(F.col("enter") & ~F.col("expanded")).select("path", "real_path", "depth", "ancestors")
+        dealt = frontier.repartition(max(1, min(parallelism, n_frontier)))
+        level = dealt.mapInArrow(run, _WALK_SCHEMA).checkpoint()
+        levels.append(level.where("ancestors IS NULL"))
+        frontier = level.where("ancestors IS NOT NULL").select("path", "real_path", "depth", "ancestors")
         n_frontier = frontier.count()
 
     if not levels:
@@ -434,9 +456,8 @@ def read_binary_files(paths: DataFrame, root: str, path_col: str = "path") -> Da
     """Exact bytes of each requested file: ``path, name, length, content, error``.
 
     Links are followed inside the root. Folders give ``is_directory``;
-    an empty file gives length 0 and empty content. Files are read by
-    the task holding their path, so spread a skewed path list (e.g. a
-    walk's output, where a big folder's files share a partition) first.
+    an empty file gives length 0 and empty content. The paths are dealt
+    out over tasks first, however few partitions hold them.
     """
     requested = paths.select(F.col(path_col).alias("path"))
 
@@ -453,8 +474,8 @@ def read_binary_files(paths: DataFrame, root: str, path_col: str = "path") -> Da
                 if err is None:
                     try:
                         content = resolver.read(real)
-                    except OSError:
-                        err = NOT_FOUND
+                    except OSError as error:
+                        err = failure_code(error)
                 out = writer.add(
                     payload_bytes=len(content) if content else 0,
                     path=path, name=name,
@@ -467,7 +488,7 @@ def read_binary_files(paths: DataFrame, root: str, path_col: str = "path") -> Da
         if last is not None:
             yield last
 
-    return requested.mapInArrow(run, FILE_SCHEMA)
+    return spread(requested).mapInArrow(run, FILE_SCHEMA)
 
 
 def decode_text(df: DataFrame, content: str = "content", text: str = "text") -> DataFrame:

@@ -54,9 +54,12 @@ def announce_new_files(spark: SparkSession, root: str, manifest_dir: str) -> int
 
 
 def ingested_files(manifest: DataFrame, root: str) -> DataFrame:
-    """``path, length, content`` of announced files, read on executors."""
+    """``path, length, content`` of announced files, read on executors.
+
+    A file removed since gives no row; one that may not be read has null length and content.
+    """
     data = fs.read_binary_files(manifest.select("path"), root)
-    return data.where(F.col("error").isNull()).select("path", "length", "content")
+    return data.where(F.col("error").isNull() | (F.col("error") == fs.UNREADABLE)).select("path", "length", "content")
 
 
 def start_file_ingest(
