@@ -111,6 +111,21 @@ def test_refresh_replaces_only_rerun_dates(spark, small_dir, tmp_path):
     assert sorted(os.path.basename(p) for p in os.listdir(path) if p.startswith("send_date="))
 
 
+def test_refresh_empties_dates_whose_sends_are_withdrawn(spark, small_dir, tmp_path):
+    path, inputs, withdrawn = str(tmp_path / "responses"), tmp_path / "inputs", dt.date(2024, 3, 20)
+    inputs.mkdir()
+    for name in ("user_snapshots", "user_activity"):
+        os.symlink(f"{small_dir}/{name}.parquet", inputs / f"{name}.parquet")
+    spark.read.parquet(f"{small_dir}/sms_sends.parquet").where(F.col("send_date") != withdrawn).write.parquet(
+        str(inputs / "sms_sends.parquet"))
+    cj.refresh_same_day_response(spark, small_dir, path, cj.DEFAULT_RUN)
+    before = cj.read_response_table(spark, path).groupBy("send_date").count().collect()
+    cj.refresh_same_day_response(
+        spark, str(inputs), path, cj.DEFAULT_RUN.with_period(dt.date(2024, 3, 19), dt.date(2024, 3, 21)))
+    after = cj.read_response_table(spark, path).groupBy("send_date").count().collect()
+    assert set(before) - set(after) == {r for r in before if r.send_date == withdrawn} != set()
+
+
 @pytest.mark.parametrize("job,label", [
     (models.train_same_day_model, "is_active"),
     (models.train_forward_model, "is_active_within"),

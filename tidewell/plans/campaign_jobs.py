@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -151,8 +152,24 @@ def write_send_dates(df: DataFrame, table_path: str) -> None:
 
 
 def refresh_same_day_response(spark: SparkSession, data_dir: str, table_path: str, run: cp.CampaignRun) -> None:
-    """Recompute one period of same_day_response and replace its send dates in the table."""
-    rows = cp.same_day_response(*_inputs(spark, data_dir), run, ordered=False)
+    """Recompute one period of same_day_response and replace all its send dates in the table.
+
+    A stored date that has no sends any more is overwritten with one row without a message,
+    which :func:`read_response_table` leaves out.
+    """
+    sends, snaps, activity = _inputs(spark, data_dir)
+    rows = cp.same_day_response(sends, snaps, activity, run, ordered=False)
+    try:
+        table = spark.read.parquet(table_path)
+    except AnalysisException:  # the first run makes the table
+        table = None
+    if table is not None:
+        current = cp.campaign_sends(sends, run).select("send_date")
+        stored = filters.filter_date_range(table.select("send_date").distinct(), "send_date", run.start, run.end)
+        # At most one row per day of the period.
+        emptied = stored.join(current, "send_date", "left_anti").collect()
+        if emptied:
+            rows = rows.unionByName(spark.createDataFrame(emptied, "send_date date"), allowMissingColumns=True)
     write_send_dates(rows, table_path)
 
 
@@ -185,7 +202,7 @@ def backfill_late_sends(
 
 def read_response_table(spark: SparkSession, table_path: str) -> DataFrame:
     """The partitioned response table, columns in their usual order."""
-    return spark.read.parquet(table_path).select(*cp.SAME_DAY_COLUMNS)
+    return spark.read.parquet(table_path).where("message_id IS NOT NULL").select(*cp.SAME_DAY_COLUMNS)
 
 
 def run_refresh_response_table(spark: SparkSession, data_dir: str, table_path: str | None = None) -> DataFrame:
