@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 import re
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
@@ -57,26 +58,23 @@ class PieceCoder:
             self.bytes[i] = bytes([byte])
         self.longest = max(map(len, self.ids))
         self.unit = unit_pattern(self.ids)
-        self.tree: dict = {}  # by character; a piece or single character that ends at a node is its entry ""
-        for piece in {*self.ids, *"".join(self.ids)}:
-            node = self.tree
-            for c in piece:
-                node = node.setdefault(c, {})
-            node[""] = piece
-        self.apart: dict[str, dict[str, bool]] = {}  # by the left piece, then the right one
+        self.begun = {piece[:k] for piece in self.ids for k in range(1, len(piece) + 1)}
+        self.followed: dict[str, tuple[str, list[str]]] = {}
+        self.apart: dict[str, dict[str, bool]] = defaultdict(dict)  # by the left piece, then the right one
         self.n_pairs = 0
         self.units: dict[str, list[int]] = {}
 
     def _merged(self, text: str) -> list[str]:
         """Pieces of a short string by merging, best pair first."""
         parts = list(text)
-        while len(parts) > 1:
-            ranks = [self.rank.get(a + b, np.inf) for a, b in zip(parts, parts[1:])]
-            best = min(ranks)
-            if best == np.inf:
-                break
+        ranks = [self.rank.get(a + b, np.inf) for a, b in zip(parts, parts[1:])]
+        while ranks and (best := min(ranks)) < np.inf:
             k = ranks.index(best)
             parts[k:k + 2] = [parts[k] + parts[k + 1]]
+            del ranks[k]
+            for i in (k - 1, k):  # the pairs that the merged part is in now
+                if 0 <= i < len(ranks):
+                    ranks[i] = self.rank.get(parts[i] + parts[i + 1], np.inf)
         return parts
 
     def _stay_apart(self, left: str, right: str) -> bool:
@@ -88,58 +86,63 @@ class PieceCoder:
         found = self.ids.get(piece)
         return [found] if found is not None else [self.byte_ids[b] for b in piece.encode("utf-8", "replace")]
 
-    def search(self, text: str) -> Iterator[int]:
+    def _follow(self, text: str) -> tuple[str, list[str]]:
+        """The longest end of ``text`` that begins a piece, and the pieces it ends with, longest first."""
+        ends = [text[k:] for k in range(len(text))]
+        found = next((end for end in ends if end in self.begun), ""), [end for end in ends if end in self.ids or len(end) == 1]
+        self.followed[text] = found
+        return found
+
+    def search(self, text: str) -> list[int]:
         """Ids of a text of any length, committed as soon as they are certain."""
-        back = {0: (0, "")}  # end of a piece: its start and the piece
+        ids: list[int] = []
+        back = {0: ""}  # by end, the last piece of the text up to there
         done, window = 0, 4 * self.longest
-        for start in range(len(text) + 1):
-            if start == len(text) or start - done > window:
-                # All further paths leave from an open end: go back until they share a boundary.
-                ends = {end for end in back if end >= start}
+        open_text, due = "", window
+        followed, apart = self.followed, self.apart
+        for end, c in enumerate(text, 1):
+            open_text, pieces = followed.get(open_text + c) or self._follow(open_text + c)
+            for piece in pieces:
+                before = back.get(end - len(piece))
+                if before is None:  # begins before what is certain
+                    continue
+                fits = not before or apart[before].get(piece)
+                if fits is None:
+                    fits = self._stay_apart(before, piece)
+                if fits:
+                    back[end] = piece
+                    break
+            if end == due:
+                # Later pieces begin at one of the last ends: go back until their paths share a boundary.
+                ends = set(range(end - self.longest + 1, end + 1))
                 while len(ends) > 1:
                     furthest = max(ends)
-                    ends = ends - {furthest} | {max(done, back[furthest][0])}
-                boundary = at = ends.pop()
-                path = []
-                while at > done:
-                    at, piece = back[at]
-                    path.append(piece)
-                for piece in reversed(path):
-                    yield from self._piece_ids(piece)
-                if boundary > done:
-                    back = {end: b for end, b in back.items() if end >= min(boundary, start)}
-                    done = boundary
-            if start not in back:
-                continue
-            before = back[start][1]
-            known = self.apart.setdefault(before, {})
-            node, end = self.tree, start
-            for c in text[start:start + self.longest]:
-                node = node.get(c)
-                if node is None:
-                    break
-                end += 1
-                if "" in node and end not in back:
-                    piece = node[""]
-                    fits = not before or known.get(piece)
-                    if fits is None:
-                        fits = self._stay_apart(before, piece)
-                    if fits:
-                        back[end] = start, piece
-            if end == start < len(text):  # a character of no piece stands alone
-                back[end + 1] = start, text[start]
+                    ends = ends - {furthest} | {max(done, furthest - len(back[furthest]))}
+                boundary = ends.pop()
+                ids += self._path(back, done, boundary)
+                back = {at: piece for at, piece in back.items() if at >= boundary}
+                done, due = boundary, end + window
+        return ids + self._path(back, done, len(text))
+
+    def _path(self, back: dict[int, str], start: int, end: int) -> list[int]:
+        path = []
+        while end > start:
+            path.append(back[end])
+            end -= len(back[end])
+        return [i for piece in reversed(path) for i in self._piece_ids(piece)]
 
     def encode(self, text: str | None) -> list[int]:
         ids: list[int] = []
         if text:
-            if len(self.units) > MAX_CACHED or self.n_pairs > MAX_CACHED:
+            if max(len(self.units), len(self.followed), self.n_pairs) > MAX_CACHED:
                 self.units.clear()
+                self.followed.clear()
                 self.apart.clear()
                 self.n_pairs = 0
             for unit in self.unit.findall(SPACE + text.replace(" ", SPACE)):
                 found = self.units.get(unit)
                 if found is None:
-                    found = list(self.search(unit))
+                    found = self.search(unit)
                     if len(unit) <= 4 * self.longest:
                         self.units[unit] = found
                 ids += found
