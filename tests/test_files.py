@@ -236,3 +236,29 @@ def test_unlistable_folders_are_reported(spark, tree, tmp_path, monkeypatch):
     assert [r.error for r in requests.browse_requested_folders(log, tree).collect()] == [fs.UNREADABLE]
     (answer,) = requests.answer_path_requests(log, tree).collect()
     assert (answer.status, answer.error, answer.entries) == (500, fs.UNREADABLE, None)
+
+
+def test_names_that_are_no_utf8_are_listed_and_read(spark, tmp_path):
+    # Made-up names: Latin-1 bytes, and one that spells out how such bytes are shown.
+    names = {b"caf\xe9": r"caf\xe9", rb"caf\xe9": r"caf\x5cxe9", rb"a\b": r"a\b"}
+    folder = os.path.join(os.fsencode(tmp_path), b"d\xfcr")
+    os.mkdir(folder)
+    for name in names:
+        with open(os.path.join(folder, name), "wb") as file:
+            file.write(name)
+    found = fs.walk_tree(spark, str(tmp_path)).where("not is_directory").select("path")
+    read = {r.path: bytes(r.content) for r in fs.read_binary_files(found, str(tmp_path)).collect()}
+    assert read == {rf"d\xfcr/{shown}": name for name, shown in names.items()}
+
+
+def test_lengths_without_contents(spark, tree):
+    sizes = fs.read_binary_files(_paths(spark, ["bom", "void", "sub/k"]), tree, with_content=F.col("path") == "sub/k")
+    assert {(r.path, r.length, r.content and bytes(r.content), r.error) for r in sizes.collect()} == {
+        ("bom", 5, None, None), ("void", None, None, fs.IS_DIRECTORY), ("sub/k", 1, b"k", None)}
+
+
+def test_roots_must_be_mounted():
+    assert fs.TreeResolver("file:///srv").root == "/srv"
+    for root in ("hdfs://host/tree", "s3a:/bucket"):
+        with pytest.raises(ValueError):
+            fs.TreeResolver(root)

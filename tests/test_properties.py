@@ -189,3 +189,9 @@ def test_forward_plan_runs_no_python(spark, small_dir):
     plan = _plan(cj.run_forward_response(spark, small_dir))
     for bad in ("BatchEvalPython", "ArrowEvalPython", "MapInArrow", "PythonUDF"):
         assert bad not in plan
+
+
+def test_labels_scan_the_sends_once(spark, small_dir):
+    plan = _plan(cj.run_same_day_labels(spark, small_dir))
+    assert "Window" not in plan
+    assert plan.count("FileScan parquet") == 3  # sends, snapshots, activity

@@ -30,6 +30,8 @@ def _stand_in(key: Column, key_type: T.DataType, bucket: Column) -> Column:
     """A value of the key's type, chosen by ``bucket``, to partition a null-keyed row by."""
     if isinstance(key_type, T.DateType):
         return F.date_add(F.lit(dt.date(1970, 1, 1)), bucket.cast("int"))
+    if isinstance(key_type, T.ByteType):
+        return (bucket % 128).cast(key_type)
     if isinstance(key_type, (T.StringType, T.NumericType)):
         return bucket.cast(key_type)
     return key

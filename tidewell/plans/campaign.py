@@ -129,6 +129,11 @@ def campaign_sends(sends: DataFrame, run: CampaignRun) -> DataFrame:
     )
 
 
+def period_sends(sends: DataFrame, run: CampaignRun) -> DataFrame:
+    """The campaign's sends dated in the period itself, for jobs that need no rolling counts."""
+    return filter_date_range(campaign_sends(sends, run), "send_date", run.start, run.end).drop("send_day_seconds")
+
+
 def campaign_send_features(sends: DataFrame, run: CampaignRun) -> DataFrame:
     """Per campaign send in ``[start, end]``: the message columns and rolling counts."""
     padded = campaign_sends(sends, run).drop("send_day_seconds")
@@ -144,15 +149,19 @@ def eligible_profiles(snapshots: DataFrame, run: CampaignRun) -> DataFrame:
 
 
 def eligible_lagged_profiles(sends: DataFrame, snapshots: DataFrame, run: CampaignRun) -> DataFrame:
-    """Features left-joined to the eligible profile of the handset ``lag_days`` before the send.
+    """Features with the eligible profile of the handset ``lag_days`` before the send."""
+    return with_lagged_profiles(campaign_send_features(sends, run), snapshots, run)
+
+
+def with_lagged_profiles(campaign: DataFrame, snapshots: DataFrame, run: CampaignRun) -> DataFrame:
+    """Campaign sends left-joined to the eligible profile from ``lag_days`` before.
 
     Eligibility is applied before the join, so a send whose recipient has
     no eligible profile keeps one row with null profile columns.
     """
-    features = campaign_send_features(sends, run)
     profiles = eligible_profiles(snapshots, run)
     lagged = join_lagged_snapshot(
-        features,
+        campaign,
         profiles,
         lag_days=run.lag_days,
         columns=["user_id", *run.attributes],
@@ -164,7 +173,7 @@ def eligible_lagged_profiles(sends: DataFrame, snapshots: DataFrame, run: Campai
         "snapshot_date",
         F.when(F.col("profile_user_id").isNotNull(), F.col("feature_date")).cast("date"),
     )
-    return lagged.select(*FEATURE_COLUMNS, *profile_columns(run.attributes))
+    return lagged.select(*campaign.columns, *profile_columns(run.attributes))
 
 
 def active_days_in_period(activity: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
@@ -175,12 +184,16 @@ def active_days_in_period(activity: DataFrame, start: dt.date, end: dt.date) ->
 def same_day_labels(
     sends: DataFrame, snapshots: DataFrame, activity: DataFrame, run: CampaignRun
 ) -> DataFrame:
+    """The period's campaign sends with their lagged profile and same-day activity, without rolling counts."""
+    return label_same_day(with_lagged_profiles(period_sends(sends, run), snapshots, run), activity, run)
+
+
+def label_same_day(lagged: DataFrame, activity: DataFrame, run: CampaignRun) -> DataFrame:
     """Lagged-profile rows with the profile user's same-day activity attached.
 
     Activity is matched through the profile's user id, never through the
     handset, so a send without an eligible profile is inactive.
     """
-    lagged = eligible_lagged_profiles(sends, snapshots, run)
     days = active_days_in_period(activity, run.start, run.end)
     joined = join_same_day(lagged, days, fact_key="profile_user_id", spread_by=ROW_ID)
     return joined.withColumn("is_active", flag_matched("active_date")).withColumn(
@@ -199,7 +212,7 @@ def same_day_response(
     sends: DataFrame, snapshots: DataFrame, activity: DataFrame, run: CampaignRun, ordered: bool = True
 ) -> DataFrame:
     """The flagship dataset: features, lagged profile, same-day labels and a shuffle key."""
-    labelled = same_day_labels(sends, snapshots, activity, run)
+    labelled = label_same_day(eligible_lagged_profiles(sends, snapshots, run), activity, run)
     if not ordered:
         return labelled.withColumn(
             "rand_index", random_key(run.seed, list(run.shuffle_keys) if run.shuffle_keys else None)
@@ -229,7 +242,7 @@ def forward_matches(sends: DataFrame, snapshots: DataFrame, activity: DataFrame,
     bridged = bridged_activity(snapshots, activity, run.start, run.end, run.label_end)
     hits = forward_hits(bridged, days=run.days, extra=["user_id"])
     send_keys = (
-        filter_date_range(campaign_sends(sends, run), "send_date", run.start, run.end)
+        period_sends(sends, run)
         .where(F.col("contact_key").isNotNull())
         .select("contact_key", "send_date")
         .distinct()
@@ -240,9 +253,14 @@ def forward_matches(sends: DataFrame, snapshots: DataFrame, activity: DataFrame,
 def forward_labels(
     sends: DataFrame, snapshots: DataFrame, activity: DataFrame, run: CampaignRun
 ) -> DataFrame:
-    """Lagged-profile rows flagged ``is_active_within`` through :func:`forward_matches`."""
-    lagged = eligible_lagged_profiles(sends, snapshots, run)
-    matches = forward_matches(sends, snapshots, activity, run).select(
+    """The period's campaign sends with their lagged profile and ``is_active_within``, without rolling counts."""
+    lagged = with_lagged_profiles(period_sends(sends, run), snapshots, run)
+    return label_forward(lagged, forward_matches(sends, snapshots, activity, run))
+
+
+def label_forward(lagged: DataFrame, matches: DataFrame) -> DataFrame:
+    """Lagged-profile rows flagged ``is_active_within`` where :func:`forward_matches` has their user and date."""
+    matches = matches.select(
         F.col("user_id").alias("_mu"), F.col("send_date").alias("_md"), F.lit(1).alias("_hit")
     )
     joined = left_join_spreading_nulls(
@@ -255,7 +273,8 @@ def forward_response(
     sends: DataFrame, snapshots: DataFrame, activity: DataFrame, run: CampaignRun, ordered: bool = True
 ) -> DataFrame:
     """Features, lagged profile and the within-``days`` activity label, shuffled."""
-    labelled = forward_labels(sends, snapshots, activity, run)
+    lagged = eligible_lagged_profiles(sends, snapshots, run)
+    labelled = label_forward(lagged, forward_matches(sends, snapshots, activity, run))
     if not ordered:
         return labelled.withColumn(
             "rand_index", random_key(run.seed, list(run.shuffle_keys) if run.shuffle_keys else None)

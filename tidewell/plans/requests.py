@@ -141,17 +141,19 @@ def answer_path_requests(requests: DataFrame, root: str) -> DataFrame:
     folders = answers.where(ok & (F.col("route") == BROWSE) & (F.col("kind") == "dir"))
     counts = _folder_listings(folders, root).groupBy("resolved_path").agg(
         F.count("name").alias("_entries"), F.max("error").alias("_list_error"))
-    raw = _file_payloads(answers.where(F.col("route").isin(DOWNLOAD, PREVIEW)), root, as_text=False)
+    files = answers.where(ok & F.col("route").isin(DOWNLOAD, PREVIEW) & (F.col("kind") == "file")).groupBy(
+        "resolved_path").agg(F.max(F.col("route") == PREVIEW).alias("previewed"))
+    raw = fs.read_binary_files(files, root, "resolved_path", with_content=F.col("previewed"))
     decoded = F.col("content").cast("string")
     valid = F.is_valid_utf8(decoded)
     payloads = raw.select(
-        "resolved_path",
+        F.col("path").alias("resolved_path"),
         F.col("length").alias("_raw_bytes"),
         F.when(valid, F.length(F.regexp_replace(decoded, "\r\n|\r", "\n"))).cast("bigint").alias("_chars"),
         F.coalesce(
-            F.col("read_error"), F.when(F.col("content").isNotNull() & ~valid, F.lit(fs.INVALID_UTF8))
+            F.col("error"), F.when(F.col("content").isNotNull() & ~valid, F.lit(fs.INVALID_UTF8))
         ).alias("_text_error"),
-        F.col("read_error").alias("_read_error"),
+        F.col("error").alias("_read_error"),
     )
     described = answers.join(counts, "resolved_path", "left").join(payloads, "resolved_path", "left")
     route = F.col("route")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 
@@ -83,11 +84,13 @@ def work_path(spark: SparkSession, purpose: str) -> str:
 
 
 def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so POSIX calls can use the path."""
+    """Strip a ``file:`` scheme so POSIX calls can use the path; other schemes are refused."""
     if path.startswith("file://"):
         return path[len("file://"):]
     if path.startswith("file:"):
         return path[len("file:"):]
+    if re.match(r"[A-Za-z][\w+.-]*:/", path):
+        raise ValueError(f"{path}: file jobs need a path mounted on every machine")
     return path
 
 

@@ -2,7 +2,9 @@
 
 The root is a POSIX folder mounted at the same place on every executor.
 Paths in and out are relative to it and ``/``-separated; names are kept
-byte for byte (no case folding or Unicode normalization).
+byte for byte (no case folding or Unicode normalization). Bytes that are
+no UTF-8 are written ``\\xe9``, and a backslash that would read like one
+is written ``\\x5c``, so every name can be read back.
 
 Filesystem calls run on executors inside ``mapInArrow``: each task takes
 a batch of paths, works through them with ``os.lstat``/``os.scandir``
@@ -30,12 +32,13 @@ from __future__ import annotations
 
 import errno
 import os
+import re
 import stat
 from collections import deque
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -94,6 +97,21 @@ def split_request(path: str | None) -> tuple[list[str] | None, str | None]:
     return parts, None
 
 
+def shown_name(name: str) -> str:
+    """A name as the file system calls give it, in the form that rows hold."""
+    if "\\" not in name and name.isascii():
+        return name
+    marked = re.sub(r"\\(?=x(5c|[89a-f][0-9a-f]))", r"\\x5c", name)
+    return os.fsencode(marked).decode("utf-8", "backslashreplace")
+
+
+def stored_name(name: str) -> str:
+    """The name for file system calls: the reverse of :func:`shown_name`."""
+    if "\\" not in name:
+        return name
+    return os.fsdecode(re.sub(rb"\\x(5c|[89a-f][0-9a-f])", lambda m: bytes.fromhex(m[1].decode()), name.encode()))
+
+
 def failure_code(error: OSError) -> str:
     """Code of a lasting failure; any other one is raised again."""
     if isinstance(error, PermissionError):
@@ -124,7 +142,7 @@ class TreeResolver:
         self._cache: dict[tuple[str, ...], tuple[str | None, str | None, str | None]] = {}
 
     def _abs(self, parts: list[str]) -> str:
-        return os.path.join(self.root, *parts) if parts else self.root
+        return os.path.join(self.root, *map(stored_name, parts)) if parts else self.root
 
     def resolve_parts(self, parts: list[str]) -> tuple[str | None, str | None, str | None]:
         """``(resolved_path, kind, error)`` for normalized segments."""
@@ -168,7 +186,7 @@ class TreeResolver:
                 if here in following:
                     return None, None, NOT_FOUND
                 following.add(here)
-                target = os.readlink(here)
+                target = shown_name(os.readlink(here))
                 if target.startswith("/"):
                     return None, None, OUTSIDE_ROOT
                 pending.extendleft([(here,), *reversed(target.split("/"))])
@@ -184,16 +202,20 @@ class TreeResolver:
     def child(self, real_parent: str, entry: os.DirEntry) -> tuple[str | None, bool]:
         """Real location of a folder's child and whether it is (or leads to) a folder."""
         if not entry.is_symlink():
-            return join_rel(real_parent, entry.name), entry.is_dir(follow_symlinks=False)
+            return join_rel(real_parent, shown_name(entry.name)), entry.is_dir(follow_symlinks=False)
         parts = real_parent.split("/") if real_parent else []
-        resolved, kind, err = self.resolve_parts(parts + [entry.name])
+        resolved, kind, err = self.resolve_parts(parts + [shown_name(entry.name)])
         if err:
             return None, False
         return resolved, kind == "dir"
 
-    def read(self, real: str) -> bytes:
+    def read(self, real: str, with_content: bool) -> tuple[int, bytes | None]:
+        """Length and, where wanted, content of a file."""
         with open(self._abs(real.split("/") if real else []), "rb") as fh:
-            return fh.read()
+            if not with_content:
+                return os.fstat(fh.fileno()).st_size, None
+            content = fh.read()
+            return len(content), content
 
 
 def _column(batch: pa.RecordBatch, name: str) -> list:
@@ -347,10 +369,11 @@ def _list_folders(
                 is_link = entry.is_symlink()
                 child_real, is_dir = resolver.child(real, entry)
                 listed_here += 1
-                path = join_rel(listed, entry.name)
+                name = shown_name(entry.name)
+                path = join_rel(listed, name)
                 out = writer.add(
                     parent=listed,
-                    name=entry.name,
+                    name=name,
                     path=path,
                     is_directory=is_dir,
                     is_symlink=is_link,
@@ -452,35 +475,37 @@ def walk_tree(
 
 # ---------------------------------------------------------------- read
 
-def read_binary_files(paths: DataFrame, root: str, path_col: str = "path") -> DataFrame:
+def read_binary_files(
+    paths: DataFrame, root: str, path_col: str = "path", with_content: Column | None = None
+) -> DataFrame:
     """Exact bytes of each requested file: ``path, name, length, content, error``.
 
     Links are followed inside the root. Folders give ``is_directory``;
     an empty file gives length 0 and empty content. The paths are dealt
-    out over tasks first, however few partitions hold them.
+    out over tasks first, however few partitions hold them. Where
+    ``with_content`` is false, only the length is looked up.
     """
-    requested = paths.select(F.col(path_col).alias("path"))
+    wanted = F.lit(True) if with_content is None else with_content
+    requested = paths.select(F.col(path_col).alias("path"), wanted.alias("wanted"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         resolver = TreeResolver(root)
         writer = _BatchWriter(FILE_SCHEMA)
         for batch in batches:
-            for path in _column(batch, "path"):
+            for path, wanted in zip(_column(batch, "path"), _column(batch, "wanted")):
                 name = path.rsplit("/", 1)[-1] if path is not None else None
                 real, kind, err = resolver.resolve(path)
-                content = None
+                length = content = None
                 if err is None and kind == "dir":
                     err = IS_DIRECTORY
                 if err is None:
                     try:
-                        content = resolver.read(real)
+                        length, content = resolver.read(real, wanted)
                     except OSError as error:
                         err = failure_code(error)
                 out = writer.add(
                     payload_bytes=len(content) if content else 0,
-                    path=path, name=name,
-                    length=len(content) if content is not None else None,
-                    content=content, error=err,
+                    path=path, name=name, length=length, content=content, error=err,
                 )
                 if out is not None:
                     yield out
