@@ -112,8 +112,8 @@ def _sort_pieces(pieces: pd.DataFrame, length: int) -> pd.DataFrame:
 def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """(doc_id, start, end) in bytes: parts of texts covered by strings of ``length`` bytes that
     also start elsewhere, in the same or another row. Spans may overlap. ``length`` must be a
-    multiple of 8, and at least 128. Rows with the
-    same doc_id must be copies; rows without one keep their text."""
+    multiple of 8, and at least 128. Every row must
+    have a doc_id, and rows with the same one must be copies."""
     id_type = docs.schema["doc_id"].dataType.simpleString()
 
     def cut_all(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -136,9 +136,9 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
             last = every["anchor"] == every["anchor"].iloc[-1]  # may go on in the next batch
             held = [every[last]]
             if not last.all():
-                yield _sort_pieces(every[~last], length)
+                yield _sort_pieces(every[~last].drop_duplicates(["anchor", "content"]), length)
         if held:
-            yield _sort_pieces(pd.concat(held), length)
+            yield _sort_pieces(pd.concat(held).drop_duplicates(["anchor", "content"]), length)
 
     raw = docs.where(F.octet_length("text") >= length).select("doc_id", F.col("text").cast("binary").alias("text"))
     pieces = stored(raw.mapInPandas(
@@ -161,31 +161,41 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     return parts.union(found.where("not mixed").select("doc_id", "at", F.col("at") + F.col("n") + length - 1))
 
 
+def _with_rest(docs: DataFrame, length: int) -> DataFrame:
+    """``docs`` with a column ``rest`` (n_bytes, spans, kept).
+
+    Spans are found and joined by a hash of id and text, so rows whose id is missing or stands
+    twice are treated like all others.
+    """
+    def removed(texts: pd.Series, found_spans: pd.Series) -> pd.DataFrame:
+        spans, kept = [], []
+        for text, found in zip(texts, found_spans):
+            merged: list[list[int]] = []
+            for start, end in sorted((s["start"], s["end"]) for s in (found if found is not None else ())):
+                if merged and start <= merged[-1][1]:
+                    merged[-1][1] = max(merged[-1][1], end)
+                else:
+                    merged.append([start, end])
+            edges = [0, *(e for span in merged for e in span), len(text)]
+            kept.append(b"".join(text[s:e] for s, e in zip(edges[::2], edges[1::2])))
+            spans.append([{"start": s, "end": e} for s, e in merged])
+        return pd.DataFrame({"n_bytes": texts.map(len), "spans": spans, "kept": kept})
+
+    key = F.xxhash64("doc_id", "text")
+    spans = repeated_spans(docs.select(key.alias("doc_id"), "text"), length).groupBy(
+        F.col("doc_id").alias("row_key")).agg(F.collect_set(F.struct("start", "end")).alias("found_spans"))
+    cut_out = F.pandas_udf(removed, "n_bytes long, spans array<struct<start:int,end:int>>, kept binary")
+    text = F.coalesce("text", F.lit("")).cast("binary")
+    return docs.withColumn("row_key", key).join(spans, "row_key", "left").select(
+        *docs.columns, cut_out(text, "found_spans").alias("rest"))
+
+
 def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """(doc_id, n_bytes, spans, kept) of every row: the removed byte runs and the bytes left.
 
     A null text is empty. All occurrences go, the first included.
     """
-    def removed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for b in batches:
-            spans, kept = [], []
-            for text, found in zip(b["text"], b["found"]):
-                merged: list[list[int]] = []
-                for start, end in sorted((s["start"], s["end"]) for s in (found if found is not None else ())):
-                    if merged and start <= merged[-1][1]:
-                        merged[-1][1] = max(merged[-1][1], end)
-                    else:
-                        merged.append([start, end])
-                edges = [0, *(e for span in merged for e in span), len(text)]
-                kept.append(b"".join(text[s:e] for s, e in zip(edges[::2], edges[1::2])))
-                spans.append([{"start": s, "end": e} for s, e in merged])
-            yield pd.DataFrame({"doc_id": b["doc_id"], "n_bytes": b["text"].map(len), "spans": spans, "kept": kept})
-
-    spans = repeated_spans(docs, length).groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("found"))
-    text = F.coalesce("text", F.lit("")).cast("binary").alias("text")
-    id_type = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", text).join(spans, "doc_id", "left").mapInPandas(
-        removed, f"doc_id {id_type}, n_bytes long, spans array<struct<start:int,end:int>>, kept binary")
+    return _with_rest(docs.select("doc_id", "text"), length).select("doc_id", "rest.*")
 
 
 def clean_texts(docs: DataFrame, length: int = LENGTH) -> DataFrame:
@@ -193,9 +203,8 @@ def clean_texts(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     def whole_characters(kept: pd.Series) -> pd.Series:
         return kept.map(lambda b: bytes(b).decode("utf-8", "ignore"))
 
-    cleaned = without_repeats(docs, length).select(
-        "doc_id", F.pandas_udf(whole_characters, "string")("kept").alias("text"))
-    return docs.drop("text").join(cleaned, "doc_id")
+    return _with_rest(docs, length).withColumn(
+        "text", F.pandas_udf(whole_characters, "string")("rest.kept")).select(docs.columns)
 
 
 def remove_repeated_text(spark: SparkSession, data_dir: str) -> DataFrame:
