@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import re
+import textwrap
 from collections import Counter
 
 import numpy as np
@@ -12,8 +13,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tidewell.llm import (
-    decontamination, licence_scan, ngram_join, page_text, pieces, quality_ranking, quality_rules,
-    repeated_text, suffix_sort, token_counts, toxicity,
+    decontamination, licence_scan, licence_texts, ngram_join, page_text, pieces, quality_ranking,
+    quality_rules, repeated_text, suffix_sort, token_counts, toxicity,
 )
 from tidewell.llm.common import link_groups, read_table
 
@@ -138,6 +139,23 @@ def test_licences_match_whatever_their_spelling(spark):
     assert {tuple(r) for r in licence_scan.scan_licences(docs, known).collect()} == {(1, "L", True), (2, "N", False)}
 
 
+def test_full_licence_texts_are_known_at_any_line_width(spark):
+    full = {licence: text for licence, text in sorted(licence_texts.LICENCE_TEXTS, key=lambda x: len(x[1]))}
+    assert {"Apache-2.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "BSD-2-Clause", "BSD-3-Clause", "MPL-2.0"} <= set(full)
+    docs, expected = [], set()
+    for licence, text in full.items():
+        if len(text) < 500:
+            continue
+        for width in (60, 71, 80, 100, 10_000):  # paragraphs that name an owner keep their lines
+            lines = [p if re.search(r"\(c\)|©|copyright \[", p.lower()) else textwrap.fill(p, width, break_on_hyphens=False,
+                     break_long_words=False) for p in re.split(r"\n\s*\n", text)]
+            expected.add((len(docs), licence, True))
+            docs.append((len(docs), "Copyright (c) 2020, Somebody\nAll rights reserved.\n\n" + "\n\n".join(lines)))
+    known = spark.createDataFrame(licence_texts.LICENCE_TEXTS, "licence string, text string")
+    got = {tuple(r) for r in licence_scan.scan_licences(odd_docs(spark, docs), known).where("whole_text").collect()}
+    assert got == expected
+
+
 @pytest.mark.parametrize(("score", "label"), [
     (quality_ranking.rank_documents, "quality"), (toxicity.score_document_toxicity, "toxic")])
 def test_held_out_accuracy(spark, oracle_dir, score, label):

@@ -10,13 +10,19 @@ from tidewell.llm.licence_texts import LICENCE_TEXTS
 
 #: Spellings that licence texts use for the same word, after lower-casing.
 SPELLINGS = {"licence": "license", "sub-license": "sublicense", "non-commercial": "noncommercial",
-             "noninfringement": "non infringement", "organisation": "organization", "favour": "favor"}
+             "noninfringement": "non infringement", "organisation": "organization", "favour": "favor",
+             "https://": "http://"}
+#: Lines that name the owner. A sentence of the licence may also have "copyright" or "(c)" first in a line.
+OWNER_LINE = (
+    "^\\W*(copyright\\W++(?!(holders?|notices?|and|owner|owners|ownership|laws?|line|disclaimer|permission|license|licence"
+    "|interests?|treaty|statements?|patent|resulting|those|or|like|if|are|is|in|to|as|by|also|then|more|including|on|of"
+    "|doctrines|the (software|library|program))\\b)|(\\(c\\)|©)\\W*(copyright\\b|\\d)|all rights reserved\\W*$)")
 
 
 def canonical_lines(text: Column) -> Column:
     """A text's lines without case, punctuation and spelling variants; copyright lines are left out."""
     own = F.filter(F.split(F.lower(F.coalesce(text, F.lit(""))), "\n"),
-                   lambda line: ~line.rlike("^\\W*(copyright|\\(c\\)|©)\\W"))
+                   lambda line: ~line.rlike(OWNER_LINE))
     joined = F.array_join(own, "\n")
     for variant, usual in SPELLINGS.items():
         joined = F.replace(joined, F.lit(variant), F.lit(usual))

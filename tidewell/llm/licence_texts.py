@@ -1,4 +1,28 @@
-"""Known licence texts and notices: (licence id, text). Wording as their authors publish it."""
+"""Known licence texts and notices: (licence id, text). Wording as their authors publish it.
+
+Long texts are files in ``licences``, named by licence id; ``_a`` marks a second published wording.
+"""
+
+from importlib.resources import files
+
+#: The last line of the terms; many copies leave out the advice on use that follows it.
+_END = "END OF TERMS AND CONDITIONS"
+_TITLES = {"BSD-2-Clause": "BSD 2-Clause License", "BSD-3-Clause": "BSD 3-Clause License", "Zlib": "zlib License"}
+
+
+def _published_texts() -> list[tuple[str, str]]:
+    """The text of each file, also with its usual title, and without what follows the terms."""
+    found = []
+    for file in sorted(files("tidewell.llm").joinpath("licences").iterdir(), key=lambda f: f.name):
+        licence, text = file.name.removesuffix(".txt").removesuffix("_a"), file.read_text("utf-8")
+        found.append((licence, text))
+        if licence in _TITLES:
+            found.append((licence, f"{_TITLES[licence]}\n\n{text}"))
+        if _END in text:
+            terms = text[:text.index(_END)]
+            found += [(licence, terms), (licence, terms + _END)]
+    return found
+
 
 _MIT_GRANT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this
 software and associated documentation files (the "Software"), to deal in the Software without
@@ -39,4 +63,5 @@ LICENCE_TEXTS = [
     ("CC-BY-4.0", "Licensed under CC BY 4.0."),
     ("MIT", "SPDX-License-Identifier: MIT"),
     ("Apache-2.0", "SPDX-License-Identifier: Apache-2.0"),
+    *_published_texts(),
 ]
