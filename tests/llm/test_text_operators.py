@@ -16,7 +16,7 @@ from tidewell.llm import (
     decontamination, licence_scan, licence_texts, ngram_join, page_text, pieces, quality_ranking,
     quality_rules, repeated_text, suffix_sort, token_counts, toxicity,
 )
-from tidewell.llm.common import link_groups, read_table
+from tidewell.llm.common import drawn, link_groups, read_table
 
 WORD = re.compile("[^\x20\x09-\x0D]+")
 DOCS = "doc_id long, text string, start int, n long, words string"
@@ -178,6 +178,21 @@ def test_page_text_is_the_article(spark, oracle_dir):
     assert rows == {1: "\n".join(["Title & more", story.strip(), story.strip()]), 2: "", 3: ""}
 
 
+def test_few_rows_are_drawn_from_any_number(spark):
+    rows = spark.range(100_000).select(F.xxhash64("id").alias("h"))
+    assert rows.where(drawn(F.col("h"), 5, 5)).count() == 100_000
+    assert 800 < rows.where(drawn(F.col("h"), 600, 60_000)).count() < 1200
+    # Of 10**12 rows 600 are wanted: those with the lowest hashes, down to the last bits.
+    edge = spark.createDataFrame([(-2**63,), (-2**63 + 11_000_000_000,), (-2**63 + 12_000_000_000,)], "h long")
+    assert edge.where(drawn(F.col("h"), 600, 10**12)).count() == 2
+
+
+def test_a_labeller_that_saw_no_page_is_an_error(spark):
+    pages = spark.createDataFrame([(1, "<article>a"), (2, "<article>b")], "page_id long, html string")
+    with pytest.raises(ValueError, match="none of 2 pages"):
+        page_text.fit_labeller(pages, max_pages=0)
+
+
 def test_empty_tables(spark):
     docs = odd_docs(spark, [])
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")

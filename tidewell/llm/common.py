@@ -49,6 +49,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def drawn(hashed: Column, wanted: int, total: int) -> Column:
+    """True for about ``wanted`` of ``total`` rows, by a 64-bit hash; for all if there are no more."""
+    if wanted >= total:
+        return F.lit(True)
+    return hashed < F.lit((wanted << 64) // total - (1 << 63)).cast("long")
+
+
 def labelled_sample(labels: DataFrame, label: str, max_rows: int) -> DataFrame:
     """Labels a model may learn from: (doc_id, label), about ``max_rows`` rows at most.
 

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewell.llm.block_labeller import SequenceLabeller
-from tidewell.llm.common import read_table
+from tidewell.llm.common import drawn, read_table
 
 #: Markup: comments, elements without text of their own, declarations, and tags.
 MARKUP = re.compile(
@@ -136,10 +136,16 @@ def training_page(page: list[Block], draw: np.random.Generator) -> tuple[list[Bl
 def fit_labeller(pages: DataFrame, max_pages: int = 600) -> SequenceLabeller:
     """Learn from about ``max_pages`` pages, chosen by a hash of their id."""
     model, draw, known = SequenceLabeller(PATH_SIZE + WORD_SIZE + 2), np.random.default_rng(1), {}
-    share = min(1.0, max_pages / max(1, pages.count()))
-    rows = pages.where(F.pmod(F.xxhash64("page_id"), F.lit(1_000_000)) < int(share * 1_000_000)).select(
-        "page_id", "html").where("html is not null").toLocalIterator()
-    made = [m for r in rows for m in [training_page(blocks(r["html"]), draw)] if m]
+    total = pages.count()
+    rows = pages.where(drawn(F.xxhash64("page_id"), max_pages, total)).select("page_id", "html").toLocalIterator()
+    n_drawn, made = 0, []
+    for r in rows:
+        n_drawn += 1
+        page = training_page(blocks(r["html"]), draw)
+        if page:
+            made.append(page)
+    if total and not n_drawn:
+        raise ValueError(f"none of {total} pages was drawn to learn from")
     if made:
         model.fit([vectors(page, known) for page, _ in made], [labels for _, labels in made])
     return model
