@@ -67,7 +67,9 @@ def test_link_groups_of_a_long_chain(spark):
     assert {tuple(r) for r in link_groups(links).collect()} == {(i, 0) for i in range(61)}
 
 
-def test_repeated_bytes_match_all_windows(spark, texts):
+@pytest.mark.parametrize("block", [repeated_text.BLOCK, 1500])
+def test_repeated_bytes_match_all_windows(spark, texts, monkeypatch, block):
+    monkeypatch.setattr(repeated_text, "BLOCK", block)  # the small one has common passages counted by hash
     raw = {i: (t or "").encode() for i, t in texts}
     seen = Counter(t[k:k + 200] for t in raw.values() for k in range(len(t) - 199))
     for row in repeated_text.without_repeats(odd_docs(spark, texts)).collect():

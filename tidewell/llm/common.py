@@ -31,18 +31,64 @@ def held_out(doc_id: Column) -> Column:
     return F.crc32(doc_id.cast("string").cast("binary")) % 5 == 0
 
 
+#: Deletes a query's shuffle files once it has run, instead of when the driver next collects garbage.
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+def _folder(spark: SparkSession, path: str):
+    """(file system, path) of a stored step, as the JVM sees them."""
+    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jvm_path
+
+
+def _write(df: DataFrame, purpose: str) -> tuple[DataFrame, str]:
+    spark = df.sparkSession
+    path = work_path(spark, purpose)
+    before = spark.conf.get(SHUFFLE_CLEANUP, "false")
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
+    files, folder = _folder(spark, path)
+    files.deleteOnExit(folder)
+    return spark.read.schema(df.schema).parquet(path), path
+
+
 def stored(df: DataFrame, purpose: str) -> DataFrame:
     """Write a step to the shared folder and read it back, so no later step repeats it.
 
     The lineage ends at files every executor can reach: a lost executor costs the tasks it
-    ran, not the step. The folder goes when the session's JVM ends.
+    ran, not the step. The folder goes when the session's JVM ends; for a step that is needed
+    only for a while, use ``Steps``.
     """
-    spark = df.sparkSession
-    path = work_path(spark, purpose)
-    df.write.parquet(path)
-    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
-    jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(jvm_path)
-    return spark.read.schema(df.schema).parquet(path)
+    return _write(df, purpose)[0]
+
+
+class Steps:
+    """Stores steps like ``stored`` and deletes them when the block ends.
+
+    What leaves the block must not read them any more: store it with ``stored`` inside.
+    """
+
+    def __enter__(self) -> Steps:
+        self._paths: list[tuple[SparkSession, str]] = []
+        return self
+
+    def __call__(self, df: DataFrame, purpose: str) -> DataFrame:
+        result, path = _write(df, purpose)
+        self._paths.append((df.sparkSession, path))
+        return result
+
+    def drop_last_but(self, keep: int) -> None:
+        """Delete all but the ``keep`` latest steps now."""
+        old, self._paths = self._paths[:len(self._paths) - keep], self._paths[len(self._paths) - keep:]
+        for spark, path in old:
+            files, folder = _folder(spark, path)
+            files.delete(folder, True)
+
+    def __exit__(self, *error: object) -> None:
+        self.drop_last_but(0)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -50,7 +96,10 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def drawn(hashed: Column, wanted: int, total: int) -> Column:
-    """True for about ``wanted`` of ``total`` rows, by a 64-bit hash; for all if there are no more."""
+    """True for about ``wanted`` of ``total`` rows, by a 64-bit hash; for all if there are no more.
+
+    The share is exact to 64 bits, so a few thousand rows are drawn from any number of them.
+    """
     if wanted >= total:
         return F.lit(True)
     return hashed < F.lit((wanted << 64) // total - (1 << 63)).cast("long")
@@ -62,8 +111,7 @@ def labelled_sample(labels: DataFrame, label: str, max_rows: int) -> DataFrame:
     Held-out rows and null labels are left out; the choice hashes the id, so it repeats.
     """
     usable = labels.where(~held_out(F.col("doc_id")) & F.col(label).isNotNull()).select("doc_id", label)
-    share = min(1.0, max_rows / max(1, usable.count()))
-    return usable.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
+    return usable.where(drawn(F.xxhash64("doc_id"), max_rows, usable.count()))
 
 
 def link_groups(links: DataFrame) -> DataFrame:
@@ -77,20 +125,22 @@ def link_groups(links: DataFrame) -> DataFrame:
     def larger_first(a: Column, b: Column) -> list[Column]:
         return [F.greatest(a, b).alias("a"), F.least(a, b).alias("b")]
 
-    edges = stored(links.where("a <> b").select(*larger_first(F.col("a"), F.col("b"))).distinct(), "links")
-    while True:
-        unfinished = (
-            edges.groupBy("a").agg(F.count("*").alias("n")).where("n > 1").select("a")
-            .union(edges.join(edges.select(F.col("a").alias("b")), "b", "left_semi").select("a"))
-        )
-        if unfinished.isEmpty():
-            break
-        around = edges.union(edges.select("b", "a"))
-        smallest = around.groupBy("a").agg(F.least("a", F.min("b")).alias("root"))
-        hung = around.join(smallest, "a").where("b > a").select(F.col("b").alias("a"), F.col("root").alias("b")).distinct()
-        smallest = hung.groupBy("a").agg(F.min("b").alias("root"))
-        moved = hung.join(smallest, "a").select(F.explode(F.array(
-            F.struct("a", F.col("root").alias("b")), F.struct(*larger_first(F.col("b"), F.col("root"))))).alias("e"))
-        edges = stored(moved.select("e.*").where("a <> b").distinct(), "links")
-    return edges.select(F.col("a").alias("id"), F.col("b").alias("group")).union(
-        edges.select("b", "b").distinct())
+    with Steps() as step:
+        edges = step(links.where("a <> b").select(*larger_first(F.col("a"), F.col("b"))).distinct(), "links")
+        while True:
+            unfinished = (
+                edges.groupBy("a").agg(F.count("*").alias("n")).where("n > 1").select("a")
+                .union(edges.join(edges.select(F.col("a").alias("b")), "b", "left_semi").select("a"))
+            )
+            if unfinished.isEmpty():
+                break
+            around = edges.union(edges.select("b", "a"))
+            smallest = around.groupBy("a").agg(F.least("a", F.min("b")).alias("root"))
+            hung = around.join(smallest, "a").where("b > a").select(F.col("b").alias("a"), F.col("root").alias("b")).distinct()
+            smallest = hung.groupBy("a").agg(F.min("b").alias("root"))
+            moved = hung.join(smallest, "a").select(F.explode(F.array(
+                F.struct("a", F.col("root").alias("b")), F.struct(*larger_first(F.col("b"), F.col("root"))))).alias("e"))
+            edges = step(moved.select("e.*").where("a <> b").distinct(), "links")
+            step.drop_last_but(1)
+        return stored(edges.select(F.col("a").alias("id"), F.col("b").alias("group")).union(
+            edges.select("b", "b").distinct()), "link-groups")

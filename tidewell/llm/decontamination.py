@@ -10,13 +10,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewell.llm.common import bind, read_table, stored, words
+from tidewell.llm.common import Steps, bind, read_table, stored, words
 
 SHINGLE = 5
 #: Bits in which fingerprints may differ; below twice the number of blocks.
-RADIUS = 11
+RADIUS = 15
 #: First bit and width of each block of the 64-bit fingerprint.
-BLOCKS = [(0, 11), (11, 11), (22, 11), (33, 11), (44, 10), (54, 10)]
+BLOCKS = [(first, 8) for first in range(0, 64, 8)]
 
 
 def item_words(text: Column) -> Column:
@@ -60,46 +60,49 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8) -
     A window has as many words as the item, or all words of a shorter text. Only windows that begin
     with a shingle of some item are tried: any other can be moved to one without losing a common
     shingle. Common shingles weigh 1 / the number of items that hold them, so phrases that items
-    share count less. Items and texts under five words, null and empty ones match nothing.
+    share count less. Items and texts under five words, null and empty ones match nothing. Rows
+    that share a doc_id are taken for copies; give rows without an id, or with one that may stand
+    twice, a key of their own first.
     """
     items = benchmark.select("item_id", item_words(F.col("text")).alias("own")).select(
         "item_id", F.size("own").alias("n"), simhash(F.col("own")).alias("item_print"),
         F.array_distinct(shingle_hashes(F.col("own"))).alias("s"))
-    held = stored(items.where("size(s) > 0"), "benchmark-items")
-    shingles = held.select("item_id", "n", F.explode("s").alias("shingle"))
-    weights = shingles.groupBy("shingle").agg((1 / F.count("*")).alias("weight"))
-    weighted = held.select("item_id", "n", "item_print").join(
-        shingles.join(weights, "shingle").groupBy("item_id").agg(F.collect_list(F.struct("shingle", "weight")).alias("s")), "item_id")
-    # A window this similar has under a quarter of foreign shingles, so looking at every fourth
-    # place finds each text that holds one; short items need every place.
-    fewest = held.agg(F.min(F.size("s"))).first()[0] or 0
-    suspect = (
-        docs.select("doc_id", F.explode(bind(item_words(F.col("text")), lambda own: shingle_hashes(
-            own, 4 if fewest >= 8 and similarity >= 0.7 else 1))).alias("shingle"))
-        .join(shingles.select("shingle").distinct(), "shingle", "left_semi").select("doc_id").distinct()
-    )
-    hit = stored(docs.select("doc_id", "text").join(suspect, "doc_id", "left_semi").select(
-        "doc_id", item_words(F.col("text")).alias("h")), "benchmark-suspects")
-    begun = (
-        hit.select("doc_id", F.posexplode(bind(F.col("h"), shingle_hashes)).alias("at", "shingle"))
-        .join(shingles.select("shingle", "n").distinct(), "shingle")
-        .groupBy("doc_id").agg(F.collect_set(F.struct("at", "n")).alias("begun"))
-    )
-    start = F.greatest(F.lit(0), F.least(F.col("w.at"), F.size("h") - F.col("w.n")))
-    windows = hit.join(begun, "doc_id").select("doc_id", "h", F.explode("begun").alias("w")).select(
-        "doc_id", start.alias("start"), F.col("w.n").alias("n"), F.slice("h", start + 1, F.col("w.n")).alias("h")).distinct()
-    printed = stored(windows.select("doc_id", "start", "n", simhash(F.col("h")).alias("print"), shingle_hashes(F.col("h")).alias("ws")), "window-prints")
-    index = weighted.select("item_id", "n", "item_print", "s", F.explode(_block_keys(F.col("item_print"), True)).alias("key"))
-    common = F.aggregate(F.filter("s", lambda x: F.array_contains("ws", x["shingle"])), F.lit(0.0), lambda a, x: a + x["weight"])
-    item_weight = F.aggregate("s", F.lit(0.0), lambda a, x: a + x["weight"])
-    foreign = F.size(F.array_except("ws", F.transform("s", lambda x: x["shingle"])))
-    return (
-        printed.withColumn("key", F.explode(_block_keys(F.col("print"), False))).join(index, ["n", "key"])
-        .where(F.bit_count(F.col("print").bitwiseXOR(F.col("item_print"))) <= RADIUS)
-        .withColumn("similarity", common / (item_weight + foreign)).where(F.col("similarity") >= similarity)
-        .groupBy("doc_id", "item_id").agg(F.max(F.struct("similarity", -F.col("start"), "n")).alias("best"))
-        .select("doc_id", "item_id", (-F.col("best.col2")).alias("start"), F.col("best.n").alias("n_words"), "best.similarity")
-    )
+    with Steps() as step:
+        held = step(items.where("size(s) > 0"), "benchmark-items")
+        shingles = held.select("item_id", "n", F.explode("s").alias("shingle"))
+        weights = shingles.groupBy("shingle").agg((1 / F.count("*")).alias("weight"))
+        weighted = held.select("item_id", "n", "item_print").join(
+            shingles.join(weights, "shingle").groupBy("item_id").agg(F.collect_list(F.struct("shingle", "weight")).alias("s")), "item_id")
+        # A window this similar has under a quarter of foreign shingles, so looking at every fourth
+        # place finds each text that holds one; short items need every place.
+        fewest = held.agg(F.min(F.size("s"))).first()[0] or 0
+        suspect = (
+            docs.select("doc_id", F.explode(bind(item_words(F.col("text")), lambda own: shingle_hashes(
+                own, 4 if fewest >= 8 and similarity >= 0.7 else 1))).alias("shingle"))
+            .join(shingles.select("shingle").distinct(), "shingle", "left_semi").select("doc_id").distinct()
+        )
+        hit = step(docs.select("doc_id", "text").join(suspect, "doc_id", "left_semi").select(
+            "doc_id", item_words(F.col("text")).alias("h")), "benchmark-suspects")
+        begun = (
+            hit.select("doc_id", F.posexplode(bind(F.col("h"), shingle_hashes)).alias("at", "shingle"))
+            .join(shingles.select("shingle", "n").distinct(), "shingle")
+            .groupBy("doc_id").agg(F.collect_set(F.struct("at", "n")).alias("begun"))
+        )
+        start = F.greatest(F.lit(0), F.least(F.col("w.at"), F.size("h") - F.col("w.n")))
+        windows = hit.join(begun, "doc_id").select("doc_id", "h", F.explode("begun").alias("w")).select(
+            "doc_id", start.alias("start"), F.col("w.n").alias("n"), F.slice("h", start + 1, F.col("w.n")).alias("h")).distinct()
+        printed = step(windows.select("doc_id", "start", "n", simhash(F.col("h")).alias("print"), shingle_hashes(F.col("h")).alias("ws")), "window-prints")
+        index = weighted.select("item_id", "n", "item_print", "s", F.explode(_block_keys(F.col("item_print"), True)).alias("key"))
+        common = F.aggregate(F.filter("s", lambda x: F.array_contains("ws", x["shingle"])), F.lit(0.0), lambda a, x: a + x["weight"])
+        item_weight = F.aggregate("s", F.lit(0.0), lambda a, x: a + x["weight"])
+        foreign = F.size(F.array_except("ws", F.transform("s", lambda x: x["shingle"])))
+        return stored(
+            printed.withColumn("key", F.explode(_block_keys(F.col("print"), False))).join(index, ["n", "key"])
+            .where(F.bit_count(F.col("print").bitwiseXOR(F.col("item_print"))) <= RADIUS)
+            .withColumn("similarity", common / (item_weight + foreign)).where(F.col("similarity") >= similarity)
+            .groupBy("doc_id", "item_id").agg(F.max(F.struct("similarity", -F.col("start"), "n")).alias("best"))
+            .select("doc_id", "item_id", (-F.col("best.col2")).alias("start"), F.col("best.n").alias("n_words"), "best.similarity"),
+            "benchmark-leaks")
 
 
 def find_document_leaks(spark: SparkSession, data_dir: str) -> DataFrame:

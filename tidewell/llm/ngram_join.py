@@ -25,7 +25,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidewell.llm.common import link_groups, read_table, stored
+from tidewell.llm.common import Steps, link_groups, read_table, stored
 from tidewell.llm.shingles import Shingler, mix
 
 #: A task joins regions of up to about this many shingles, all documents taken together.
@@ -118,72 +118,109 @@ def join_region(ids: list, sets: list[np.ndarray], percent: int) -> list[tuple]:
     return links
 
 
+def shingle_sets(docs: DataFrame, size: int) -> DataFrame:
+    """(id, shingles) of every row of ``docs`` (doc_id, text)."""
+    def listed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        shingler = Shingler(size)
+        for b in batches:
+            for at in range(0, len(b), 500):
+                part = b.iloc[at:at + 500]
+                yield pd.DataFrame({"id": part["doc_id"],
+                                    "shingles": [shingler.shingles(t).view(np.int64) for t in part["text"]]})
+
+    id_type = docs.schema["doc_id"].dataType.simpleString()
+    return docs.select("doc_id", "text").mapInPandas(listed, f"id {id_type}, shingles array<long>")
+
+
+def set_keys(docs: DataFrame, size: int) -> DataFrame:
+    """(doc_id, n_shingles, set_key): rows with equal sets agree in the last two."""
+    def summarised(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        shingler = Shingler(size)
+        for b in batches:
+            sets = [shingler.shingles(t) for t in b["text"]]
+            yield pd.DataFrame({
+                "doc_id": b["doc_id"], "n_shingles": [len(s) for s in sets],
+                "set_key": [int(mix(s).sum(dtype=np.uint64).view(np.int64)) for s in sets]})
+
+    id_type = docs.schema["doc_id"].dataType.simpleString()
+    return docs.select("doc_id", "text").mapInPandas(summarised, f"doc_id {id_type}, n_shingles long, set_key long")
+
+
+def distinct_sets(every: DataFrame) -> DataFrame:
+    """(n_shingles, set_key, id): each set that isn't empty, with the smallest doc_id that has it."""
+    return every.where("n_shingles > 0").groupBy("n_shingles", "set_key").agg(F.min("doc_id").alias("id"))
+
+
+def with_groups(every: DataFrame, texts: DataFrame, groups: DataFrame) -> DataFrame:
+    """(doc_id, n_shingles, component_id) of every row, from the groups of the distinct sets."""
+    named = texts.join(groups, "id", "left").select(
+        "n_shingles", "set_key", F.coalesce("group", "id").alias("component_id"))
+    return every.join(named, ["n_shingles", "set_key"], "left").select(
+        "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+
+
 def join_documents(docs: DataFrame, size: int, percent: int) -> DataFrame:
     """(doc_id, n_shingles, component_id) for every row of ``docs`` (doc_id, text).
 
     Two documents link when 100 * shared shingles >= ``percent`` * all their shingles.
     ``component_id`` is the smallest doc_id reachable by links. Null and empty texts and those
     without words have no shingles and link with nothing. Copies are linked with each other.
+    Every row needs a doc_id of its own; give rows without one a key first.
     """
     id_type = docs.schema["doc_id"].dataType.simpleString()
 
-    def summarised(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        shingler = Shingler(size)
-        for b in batches:
-            for at in range(0, len(b), 500):
-                part = b.iloc[at:at + 500]
-                sets = [shingler.shingles(t) for t in part["text"]]
-                signed = [signatures(s, percent) for s in sets]
-                yield pd.DataFrame({
-                    "doc_id": part["doc_id"], "n_shingles": [len(s) for s in sets],
-                    "set_key": [int(mix(s).sum(dtype=np.uint64).view(np.int64)) for s in sets],
-                    "parts": [parts.view(np.int64) for parts, _ in signed], "more": [more for _, more in signed]})
-
-    def listed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def signed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         shingler = Shingler(size)
         for b in batches:
             for at in range(0, len(b), 500):
                 part = b.iloc[at:at + 500]
-                yield pd.DataFrame({"id": part["doc_id"],
-                                    "shingles": [shingler.shingles(t).view(np.int64) for t in part["text"]]})
+                found = [signatures(shingler.shingles(t), percent) for t in part["text"]]
+                yield pd.DataFrame({"id": part["doc_id"], "parts": [parts.view(np.int64) for parts, _ in found],
+                                    "more": [more for _, more in found]})
 
-    every = stored(docs.select("doc_id", "text").mapInPandas(
-        summarised, f"doc_id {id_type}, n_shingles long, set_key long, parts array<long>, more array<int>"), "shingle-parts")
-    texts = stored(
-        every.where("n_shingles > 0").groupBy("n_shingles", "set_key")
-        .agg(F.min("doc_id").alias("id"), F.min_by(F.struct("parts", "more"), "doc_id").alias("signed"))
-        .select("n_shingles", "set_key", "id", "signed.*"), "distinct-sets")
-    agreeing = stored(_equal_parts(texts), "equal-parts")
-    regions = _regions(agreeing, texts.select("id", F.col("n_shingles").alias("n")))
-    sets = stored(
-        docs.select("doc_id", "text").join(
-            agreeing.select(F.explode(F.array("first", "id")).alias("doc_id")).distinct(), "doc_id", "left_semi")
-        .mapInPandas(listed, f"id {id_type}, shingles array<long>"), "shingle-sets")
-    links = stored(_join_regions(regions, sets, id_type, percent), "near-links")
-    groups = stored(link_groups(links), "near-groups")
-    named = texts.select("n_shingles", "set_key", "id").join(groups, "id", "left").select(
-        "n_shingles", "set_key", F.coalesce("group", "id").alias("component_id"))
-    return every.select("doc_id", "n_shingles", "set_key").join(named, ["n_shingles", "set_key"], "left").select(
-        "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+    with Steps() as step:
+        every = step(set_keys(docs, size), "set-keys")
+        texts = step(distinct_sets(every), "distinct-sets")
+        parts = docs.select("doc_id", "text").join(texts.select(F.col("id").alias("doc_id")), "doc_id", "left_semi").mapInPandas(
+            signed, f"id {id_type}, parts array<long>, more array<int>").select("id", "more", F.explode("parts").alias("part"))
+        agreeing = step(beside_first(_rarest_parts(parts, step)), "equal-parts")
+        groups = near_groups(agreeing, texts, docs, size, percent)
+        return stored(with_groups(every, texts, groups), "near-documents")
 
 
-def _equal_parts(texts: DataFrame) -> DataFrame:
-    """(part, id, first): documents that agree on a part, beside the first of them.
+def _rarest_parts(parts: DataFrame, step: Steps) -> DataFrame:
+    """(id, part) for the parts that near documents must still agree on.
 
     Near documents agree on ``more`` parts and another one, so the rarest part they share is left
     when each gives up its ``more`` most frequent ones. A document that merely holds a common
-    passage gives up all parts of that passage.
+    passage gives up all parts of that passage. Holders are counted before the shuffle, so a
+    part of a very common passage is no task's burden.
+    """
+    common = step(parts.groupBy("part").agg(F.count("*").alias("holders")).where("holders > 1"), "common-parts")
+    series = F.col("part").bitwiseAND(1)
+    by_holders = Window.partitionBy("id", series).orderBy(F.desc("holders"), "part")
+    return step(
+        parts.select("id", "part", F.get("more", series.cast("int")).alias("more")).join(common, "part")
+        .withColumn("place", F.row_number().over(by_holders)).where("place > more").select("id", "part"), "rare-parts")
+
+
+def beside_first(keys: DataFrame) -> DataFrame:
+    """(part, id, first): every id that shares a part with a smaller one, beside the smallest that has it."""
+    firsts = keys.groupBy("part").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first <> last")
+    return keys.join(firsts.drop("last"), "part").where("first <> id")
+
+
+def near_groups(agreeing: DataFrame, texts: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """(id, group) of the documents that have a near one, found by comparing whole sets.
+
+    ``agreeing`` (part, id, first) must connect every two near documents through one part.
     """
-    same_part = Window.partitionBy("part")
-    of_series = Window.partitionBy("id", F.col("part").bitwiseAND(1)).orderBy(F.desc("holders"), "part")
-    shared_parts = texts.select("id", F.explode("parts").alias("part")).withColumn(
-        "holders", F.count("*").over(same_part)).where("holders > 1")
-    return (
-        shared_parts.withColumn("place", F.row_number().over(of_series)).join(texts.select("id", "more"), "id")
-        .where(F.col("place") > F.get("more", F.col("part").bitwiseAND(1).cast("int")))
-        .select("id", "part", F.first("id").over(same_part.orderBy("id").rowsBetween(Window.unboundedPreceding, 0)).alias("first"))
-        .where("first <> id")
-    )
+    with Steps() as step:
+        regions = step(_regions(agreeing, texts.select("id", F.col("n_shingles").alias("n")), step), "sized-regions")
+        held = agreeing.select(F.explode(F.array("first", "id")).alias("doc_id")).distinct()
+        sets = step(shingle_sets(docs.select("doc_id", "text").join(held, "doc_id", "left_semi"), size), "shingle-sets")
+        id_type = docs.schema["doc_id"].dataType.simpleString()
+        return link_groups(step(_join_regions(regions, sets, id_type, percent, step), "near-links"))
 
 
 def _with_totals(regions: DataFrame) -> DataFrame:
@@ -191,7 +228,7 @@ def _with_totals(regions: DataFrame) -> DataFrame:
     return regions.join(regions.groupBy("region").agg(F.sum("n").alias("total"), F.min("id").alias("pivot")), "region")
 
 
-def _regions(agreeing: DataFrame, sizes: DataFrame) -> DataFrame:
+def _regions(agreeing: DataFrame, sizes: DataFrame, step: Steps) -> DataFrame:
     """(id, region, n, total, pivot): near documents share a region.
 
     Documents connected by equal parts are one region. One too large for a task is mostly a chain
@@ -199,18 +236,17 @@ def _regions(agreeing: DataFrame, sizes: DataFrame) -> DataFrame:
     parts with the same documents make one.
     """
     connected = link_groups(agreeing.select(F.col("first").alias("a"), F.col("id").alias("b")))
-    sized = stored(_with_totals(connected.select("id", F.xxhash64("group").alias("region")).join(sizes, "id")), "regions")
+    sized = step(_with_totals(connected.select("id", F.xxhash64("group").alias("region")).join(sizes, "id")), "regions")
     large = F.col("total") > REGION_SHINGLES
-    by_part = (
-        agreeing.join(sized.where(large).select("id"), "id", "left_semi")
-        .withColumn("region", F.xxhash64("first", F.sum(F.xxhash64("id").cast("decimal(20,0)")).over(Window.partitionBy("part"))))
-        .select("region", F.explode(F.array("first", "id")).alias("id")).distinct()
-    )
+    within = agreeing.join(sized.where(large).select("id"), "id", "left_semi")
+    same_documents = within.groupBy("part").agg(
+        F.xxhash64(F.min("first"), F.sum(F.xxhash64("id").cast("decimal(20,0)"))).alias("region"))
+    by_part = within.join(same_documents, "part").select("region", F.explode(F.array("first", "id")).alias("id")).distinct()
     columns = ["id", "region", "n", "total", "pivot"]
     return sized.where(~large).select(columns).union(_with_totals(by_part.join(sizes, "id")).select(columns))
 
 
-def _join_regions(regions: DataFrame, sets: DataFrame, id_type: str, percent: int) -> DataFrame:
+def _join_regions(sized: DataFrame, sets: DataFrame, id_type: str, percent: int, step: Steps) -> DataFrame:
     """Links (a, b) that connect all near documents of each region."""
     r = 1 - percent / 100
 
@@ -225,11 +261,10 @@ def _join_regions(regions: DataFrame, sets: DataFrame, id_type: str, percent: in
         cell = cell.sort_values("id")
         return pd.DataFrame(join_region(cell["id"].tolist(), cell["shingles"].tolist(), percent), columns=["a", "b"])
 
-    sized = stored(regions, "sized-regions")
     large = F.col("total") > REGION_SHINGLES
     pivots = sized.where(large & (F.col("id") == F.col("pivot"))).select("region", "pivot").join(
         sets.select(F.col("id").alias("pivot"), F.col("shingles").alias("pivot_shingles")), "pivot")
-    around = stored(
+    around = step(
         sized.where(large).select("region", "id", "n").join(sets, "id").join(pivots, "region")
         .mapInPandas(measured, f"region long, pivot {id_type}, id {id_type}, n long, linked boolean, ring int"),
         "around-pivots")

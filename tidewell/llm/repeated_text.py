@@ -3,7 +3,9 @@
 Sorting every suffix of a large corpus is wasteful, as most strings occur once. Each window of
 ``LENGTH`` bytes is therefore assigned to its anchor, the smallest hash of the short strings in
 it. Equal windows have equal anchors, so only windows whose anchor occurs again can repeat. They
-are brought together by anchor and found by suffix sorting; equal pieces are sorted once.
+are brought together by anchor and found by suffix sorting; equal pieces are sorted once. Where a
+passage is so common that the pieces around it are more than a task sorts at a time, their windows
+are counted by hash instead, before the shuffle.
 """
 
 from __future__ import annotations
@@ -15,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewell.llm.common import read_table, stored
+from tidewell.llm.common import Steps, read_table, stored
 from tidewell.llm.suffix_sort import repeated_starts
 
 LENGTH = 200
@@ -140,29 +142,45 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
         if held:
             yield _sort_pieces(pd.concat(held).drop_duplicates(["anchor", "content"]), length)
 
+    def hash_windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for b in batches:
+            for k in range(0, len(b), 1000):
+                part = b.iloc[k:k + 1000]
+                yield part[["anchor", "content", "copies"]].assign(windows=[
+                    _window_hashes(np.frombuffer(p, np.uint8), length)[1].view(np.int64) for p in part["piece"]])
+
     raw = docs.where(F.octet_length("text") >= length).select("doc_id", F.col("text").cast("binary").alias("text"))
-    pieces = stored(raw.mapInPandas(
-        cut_all, f"doc_id {id_type}, at int, n int, anchor long, content long, periodic boolean"), "anchored-pieces")
-    again = pieces.groupBy("anchor").agg(
-        F.count("*").alias("times"), (F.max("periodic") | (F.min("content") != F.max("content"))).alias("mixed"),
-    ).where("times > 1 or mixed").select("anchor", "mixed")
-    found = stored(pieces.drop("periodic").join(again, "anchor"), "repeated-anchors")
-    unlike = found.where("mixed").groupBy("anchor", "content").agg(
-        F.min(F.struct("doc_id", "at", "n")).alias("one"), F.count("*").alias("copies"))
-    shown = (
-        unlike.select("anchor", "content", "copies", "one.*").join(raw, "doc_id")
-        .select("anchor", "content", "copies", "n",
-                F.substring("text", F.col("at") + 1, F.col("n") + length - 1).alias("piece"))
-        .repartition("anchor").sortWithinPartitions("anchor")
-        .mapInPandas(sort_all, "anchor long, content long, low int, high int")
-    )
-    parts = found.where("mixed").join(shown, ["anchor", "content"]).select(
-        "doc_id", (F.col("at") + F.col("low")).alias("start"), (F.col("at") + F.col("high") + length - 1).alias("end"))
-    return parts.union(found.where("not mixed").select("doc_id", "at", F.col("at") + F.col("n") + length - 1))
+    with Steps() as step:
+        pieces = step(raw.mapInPandas(
+            cut_all, f"doc_id {id_type}, at int, n int, anchor long, content long, periodic boolean"), "anchored-pieces")
+        again = pieces.groupBy("anchor").agg(
+            F.count("*").alias("times"), (F.max("periodic") | (F.min("content") != F.max("content"))).alias("mixed"),
+        ).where("times > 1 or mixed").select("anchor", "mixed")
+        found = step(pieces.drop("periodic").join(again, "anchor"), "repeated-anchors")
+        unlike = step(found.where("mixed").groupBy("anchor", "content").agg(
+            F.min(F.struct("doc_id", "at", "n")).alias("one"), F.count("*").alias("copies")), "unlike-pieces")
+        crowded = unlike.groupBy("anchor").agg(F.sum(F.col("one.n") + length).alias("size")).select(
+            "anchor", (F.col("size") > BLOCK).alias("crowded"))
+        shown = unlike.join(crowded, "anchor").select("anchor", "crowded", "content", "copies", "one.*").join(raw, "doc_id").select(
+            "anchor", "crowded", "content", "copies", "n",
+            F.substring("text", F.col("at") + 1, F.col("n") + length - 1).alias("piece"))
+        by_sorting = (
+            shown.where("not crowded").drop("crowded").repartition("anchor").sortWithinPartitions("anchor")
+            .mapInPandas(sort_all, "anchor long, content long, low int, high int")
+        )
+        windows = shown.where("crowded").select("anchor", "content", "copies", "piece").mapInPandas(
+            hash_windows, "anchor long, content long, copies long, windows array<long>").select(
+            "anchor", "content", "copies", F.posexplode("windows").alias("low", "window"))
+        common = windows.groupBy("anchor", "window").agg(F.sum("copies").alias("times")).where("times > 1")
+        by_counting = windows.join(common, ["anchor", "window"]).select("anchor", "content", "low", F.col("low") + 1)
+        parts = found.where("mixed").join(by_sorting.union(by_counting), ["anchor", "content"]).select(
+            "doc_id", (F.col("at") + F.col("low")).alias("start"), (F.col("at") + F.col("high") + length - 1).alias("end"))
+        return stored(parts.union(
+            found.where("not mixed").select("doc_id", "at", F.col("at") + F.col("n") + length - 1)), "repeated-spans")
 
 
 def _with_rest(docs: DataFrame, length: int) -> DataFrame:
-    """``docs`` with a column ``rest`` (n_bytes, spans, kept).
+    """(document, rest): each row whole, and what is left of its text (n_bytes, spans, kept).
 
     Spans are found and joined by a hash of id and text, so rows whose id is missing or stands
     twice are treated like all others.
@@ -181,13 +199,12 @@ def _with_rest(docs: DataFrame, length: int) -> DataFrame:
             spans.append([{"start": s, "end": e} for s, e in merged])
         return pd.DataFrame({"n_bytes": texts.map(len), "spans": spans, "kept": kept})
 
-    key = F.xxhash64("doc_id", "text")
-    spans = repeated_spans(docs.select(key.alias("doc_id"), "text"), length).groupBy(
+    keyed = docs.select(F.xxhash64("doc_id", "text").alias("row_key"), F.struct("*").alias("document"))
+    spans = repeated_spans(keyed.select(F.col("row_key").alias("doc_id"), "document.text"), length).groupBy(
         F.col("doc_id").alias("row_key")).agg(F.collect_set(F.struct("start", "end")).alias("found_spans"))
     cut_out = F.pandas_udf(removed, "n_bytes long, spans array<struct<start:int,end:int>>, kept binary")
-    text = F.coalesce("text", F.lit("")).cast("binary")
-    return docs.withColumn("row_key", key).join(spans, "row_key", "left").select(
-        *docs.columns, cut_out(text, "found_spans").alias("rest"))
+    text = F.coalesce("document.text", F.lit("")).cast("binary")
+    return keyed.join(spans, "row_key", "left").select("document", cut_out(text, "found_spans").alias("rest"))
 
 
 def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
@@ -195,7 +212,7 @@ def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
 
     A null text is empty. All occurrences go, the first included.
     """
-    return _with_rest(docs.select("doc_id", "text"), length).select("doc_id", "rest.*")
+    return _with_rest(docs.select("doc_id", "text"), length).select("document.doc_id", "rest.*")
 
 
 def clean_texts(docs: DataFrame, length: int = LENGTH) -> DataFrame:
@@ -203,8 +220,9 @@ def clean_texts(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     def whole_characters(kept: pd.Series) -> pd.Series:
         return kept.map(lambda b: bytes(b).decode("utf-8", "ignore"))
 
-    return _with_rest(docs, length).withColumn(
-        "text", F.pandas_udf(whole_characters, "string")("rest.kept")).select(docs.columns)
+    text = F.pandas_udf(whole_characters, "string")("rest.kept").alias("text")
+    return _with_rest(docs, length).select(
+        *(text if c == "text" else F.col("document").getField(c).alias(c) for c in docs.columns))
 
 
 def remove_repeated_text(spark: SparkSession, data_dir: str) -> DataFrame:

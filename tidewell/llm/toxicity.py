@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewell.llm.common import held_out, labelled_sample, read_table
+from tidewell.llm.common import drawn, held_out, labelled_sample, read_table
 
 WORD = re.compile(r"[^\W\d_]+")
 STEM = 5
@@ -99,9 +99,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, prior: float | None = None,
     prior = prior if prior is not None else usable.agg(F.avg("toxic")).first()[0] or 0.0
     toxic = labelled_sample(labels.where("toxic = 1"), "toxic", max_toxic)
     others = docs.where(~held_out(F.col("doc_id"))).select("doc_id")
-    share = min(1.0, max_unlabelled / max(1, others.count()))
-    drawn = others.where(F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(1_000_000)) < int(share * 1_000_000))
-    chosen = F.broadcast(toxic.unionByName(drawn.withColumn("toxic", F.lit(0))))  # bounded by the parameters
+    unlabelled = others.where(drawn(F.xxhash64("doc_id", F.lit(1)), max_unlabelled, others.count()))
+    chosen = F.broadcast(toxic.unionByName(unlabelled.withColumn("toxic", F.lit(0))))  # bounded by the parameters
     rows = sorted(docs.select("doc_id", "text").join(chosen, "doc_id").select("doc_id", "text", "toxic")
                   .mapInPandas(featured, "doc_id long, toxic int, f array<int>").collect())
     return learn_toxicity([r.f for r in rows if r.toxic], [r.f for r in rows if not r.toxic], prior)
