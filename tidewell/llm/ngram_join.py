@@ -29,7 +29,7 @@ from tidewell.llm.common import Steps, link_groups, read_table, stored
 from tidewell.llm.shingles import Shingler, mix
 
 #: A task joins regions of up to about this many shingles, all documents taken together.
-REGION_SHINGLES = 2_000_000
+REGION_SHINGLES = 1_000_000
 
 
 @lru_cache(maxsize=None)
@@ -137,10 +137,8 @@ def set_keys(docs: DataFrame, size: int) -> DataFrame:
     def summarised(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         shingler = Shingler(size)
         for b in batches:
-            sets = [shingler.shingles(t) for t in b["text"]]
-            yield pd.DataFrame({
-                "doc_id": b["doc_id"], "n_shingles": [len(s) for s in sets],
-                "set_key": [int(mix(s).sum(dtype=np.uint64).view(np.int64)) for s in sets]})
+            found = [(len(s), int(mix(s).sum(dtype=np.uint64).view(np.int64))) for s in map(shingler.shingles, b["text"])]
+            yield pd.DataFrame({"doc_id": b["doc_id"], "n_shingles": [n for n, _ in found], "set_key": [key for _, key in found]})
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInPandas(summarised, f"doc_id {id_type}, n_shingles long, set_key long")

@@ -23,7 +23,7 @@ from tidewell.llm.suffix_sort import repeated_starts
 LENGTH = 200
 GRAM = 64
 #: Bytes cut or sorted at a time.
-BLOCK = 2_000_000
+BLOCK = 1_000_000
 _MANY = np.random.default_rng(5).integers(1, 2**63, 256, dtype=np.uint64)
 
 
