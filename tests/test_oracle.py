@@ -16,6 +16,7 @@ import pytest
 
 from tidewell.plans import campaign_jobs as cj
 from tidewell.plans import campaign_sql as cs
+from tidewell.plans import contacts, contacts_sql, file_reports
 from tidewell.plans import file_sql as fq
 
 TABLES = ["sms_sends", "user_snapshots", "user_activity", "file_objects"]
@@ -64,6 +65,10 @@ PAIRS = {
     "random_key": (cj.run_random_key, cs.RANDOM_KEY),
     "shuffle_rows": (cj.run_shuffle_rows, cs.SHUFFLE_ROWS),
     "path_columns": (cj.run_path_columns, fq.PATH_COLUMNS),
+    "user_contact_history": (contacts.run_user_contact_history, contacts_sql.USER_CONTACT_HISTORY),
+    "deduplicated_sends": (contacts.run_deduplicated_sends, contacts_sql.DEDUPLICATED_SENDS),
+    "campaign_uplift": (contacts.run_campaign_uplift, contacts_sql.CAMPAIGN_UPLIFT),
+    "folder_sizes": (file_reports.run_folder_sizes, fq.FOLDER_SIZES),
 }
 
 
