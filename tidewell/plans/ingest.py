@@ -29,3 +29,25 @@ def ingest_tree(spark: SparkSession, root: str, output_path: str, as_text: bool
     data = data.unionByName(unlisted, allowMissingColumns=True)
     data.write.mode("errorifexists").parquet(output_path)
     return spark.read.parquet(output_path)
+
+
+def ingest_entries(spark: SparkSession, root: str) -> DataFrame:
+    """Every entry below ``root``, links not entered: ``path_hex, path, kind, length, content, error``.
+
+    ``path_hex`` holds the exact bytes of the path, also where they are no UTF-8; ``path`` is a
+    readable form that the read functions take and that no other entry shares. Folders and links
+    have neither length nor content. What exists but can't be read keeps its row, with an error.
+    A root that can't be listed is one row with an empty path.
+    """
+    inventory = fs.walk_tree(spark, root)
+    unlisted = inventory.where(F.col("error").isNotNull()).select(F.col("parent").alias("path"), "error")
+    listed = inventory.where(F.col("error").isNull())
+    files = fs.read_binary_files(regular_files(listed).select("path"), root).select(
+        "path", F.lit("file").alias("kind"), "length", "content", "error")
+    kind = F.when(F.col("is_symlink"), "symlink").otherwise("dir")
+    others = listed.where("is_symlink OR is_directory").select("path", kind.alias("kind")).join(unlisted, "path", "left").select(
+        "path", "kind", F.lit(None).cast("long").alias("length"), F.lit(None).cast("binary").alias("content"), "error")
+    top = unlisted.where("path = ''").select(
+        "path", F.lit("dir"), F.lit(None).cast("long"), F.lit(None).cast("binary"), "error")
+    return files.union(others).union(top).select(
+        F.hex(fs.path_bytes(F.col("path"))).alias("path_hex"), "path", "kind", "length", "content", "error")

@@ -37,6 +37,7 @@ import stat
 from collections import deque
 from collections.abc import Iterator
 
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -473,6 +474,45 @@ def walk_tree(
     return out
 
 
+STAT_SCHEMA = T.StructType([
+    T.StructField("path", T.StringType()),
+    T.StructField("length", T.LongType()),
+    T.StructField("modified_ns", T.LongType()),
+    T.StructField("error", T.StringType()),
+])
+
+
+def stat_files(paths: DataFrame, root: str, path_col: str = "path") -> DataFrame:
+    """Size and modification time of each path, read without opening it; links are not followed."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        resolver = TreeResolver(root)
+        writer = _BatchWriter(STAT_SCHEMA)
+        for batch in batches:
+            for path in _column(batch, "path"):
+                row = {}
+                try:
+                    found = os.lstat(resolver._abs(path.split("/")))
+                    row = {"length": found.st_size, "modified_ns": found.st_mtime_ns}
+                except OSError as error:
+                    row = {"error": failure_code(error)}
+                out = writer.add(path=path, **row)
+                if out is not None:
+                    yield out
+        last = writer.flush()
+        if last is not None:
+            yield last
+
+    return spread(paths.select(F.col(path_col).alias("path"))).mapInArrow(run, STAT_SCHEMA)
+
+
+def path_bytes(path: Column) -> Column:
+    """The exact bytes of a path as rows hold it, for names that are no UTF-8."""
+    def exact(paths: pd.Series) -> pd.Series:
+        return paths.map(lambda p: None if p is None else os.fsencode(stored_name(p)))
+
+    return F.pandas_udf(exact, "binary")(path)
+
+
 # ---------------------------------------------------------------- read
 
 def read_binary_files(
