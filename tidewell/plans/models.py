@@ -14,7 +14,7 @@ on the same side.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -77,6 +77,12 @@ def response_pipeline(label: str, max_iter: int = 60, max_depth: int = 5, seed:
     return Pipeline(stages=[assembler, gbt])
 
 
+def fit_response_model(rows: DataFrame, label: str) -> tuple[PipelineModel, DataFrame]:
+    """A model learned from all of ``rows`` (typed by :func:`model_frame`), and the rows it learned from."""
+    train = rows.withColumn(label, F.col(label).cast("double")).checkpoint()
+    return response_pipeline(label).fit(encode_text_values(train, train, label).checkpoint()), train
+
+
 def train_and_score(rows: DataFrame, label: str, split_col: str = "rand_index") -> DataFrame:
     """Fit on ``split_col < 0.8`` and score the others: ``message_id, send_date, rand_index, label, score``.
 
