@@ -20,15 +20,18 @@ from pyspark.sql import functions as F
 from tidewell.llm.block_labeller import SequenceLabeller
 from tidewell.llm.common import drawn, read_table
 
-#: Markup: comments, elements without text of their own, declarations, and tags.
+#: Markup: comments, elements without text of their own, declarations, and tags. A tag or declaration
+#: ends before the next ``<`` outside quotes or is text, so no part of a broken page is read again and again.
 MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|title|template|noscript|textarea|svg|select)\b.*?(?:</\1\s*>|\Z)|<[!?][^>]*>"
-    r"|<(/?)([a-zA-Z][\w:-]*)((?:\"[^\"]*\"|'[^']*'|[^>\"'])*)>", re.S | re.I)
+    r"<!--.*?(?:-->|\Z)|<(script|style|title|template|noscript|textarea|svg|select)\b.*?(?:</\1\s*>|\Z)|<[!?][^<>]*+>"
+    r"|<(/?)([a-zA-Z][\w:-]*+)((?:\"[^\"]*+\"|'[^']*+'|[^<>\"'])*+)>", re.S | re.I)
 NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 INLINE = set("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd mark q s samp small "
              "span strike strong sub sup time tt u var wbr".split())
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
 PATH_SIZE, WORD_SIZE = 96, 24
+#: Elements open at once; deeper ones stand beside each other, as in browsers.
+DEEPEST = 512
 
 #: Containers of main text, and of what surrounds it, as pages commonly name them.
 MAIN = ["article", "main", "div content", "div post", "div entry-content", "div article-body", "section story", "div main-content"]
@@ -37,6 +40,9 @@ AROUND = ["nav", "nav menu", "header", "header site-header", "footer", "footer s
           "form search", "form newsletter subscribe", "div cookie notice", "div cookie-banner consent", "div notice alert",
           "section comments", "div comments", "ol comment-list", "div comment", "ul breadcrumbs", "div share social",
           "div popup modal", "div menu", "div header", "div footer", "div disclaimer legal"]
+#: Texts, made up, for training pages where the given ones have none.
+PHRASES = ["Home", "Contact us", "All rights reserved.", "Read more", "The bridge across the river was opened on a bright morning.",
+           "Few of those who came had seen the valley before, and fewer still had meant to stay the winter there."]
 #: What main text is set in, besides paragraphs.
 INSIDE = ["ul li", "ol li", "blockquote", "h2", "h3", "div", "pre", "table td", "figcaption"]
 
@@ -77,7 +83,7 @@ def blocks(html: str | None) -> list[Block]:
                 if open_tags[k][0] == tag:
                     del open_tags[k:]
                     break
-        elif tag not in VOID and not m[4].endswith("/"):
+        elif tag not in VOID and not m[4].endswith("/") and len(open_tags) < DEEPEST:
             names = " ".join(filter(None, (x for n in NAMES.findall(m[4]) for x in n))) if m[4] else ""
             open_tags.append((tag, f"{tag} {names.lower()}".strip()))
     parts.append(html[at:])
@@ -98,17 +104,25 @@ def vectors(page: list[Block], known: dict[tuple[str, ...], list[int]]) -> np.nd
             names = [part for name in block.path for word in name.split() for part in {word, *re.split(r"[-_]", word)}]
             where = known[block.path] = _hashed([n for n in names if n not in ("html", "body")], PATH_SIZE)
         row[where] = 1
-        words = block.text[:200].split()[:12]
-        row[[PATH_SIZE + k for k in _hashed(words, WORD_SIZE)]] = 0.3
+        words = _hashed(block.text.split(), WORD_SIZE)
+        row[PATH_SIZE:PATH_SIZE + WORD_SIZE] = 3 * np.bincount(words, minlength=WORD_SIZE) / len(words)
         row[-2:] = min(2.0, len(block.text) / 200), block.linked
     return rows
 
 
-def training_page(page: list[Block], draw: np.random.Generator) -> tuple[list[Block], np.ndarray] | None:
-    """A varied copy of a page whose markup names its article, with a label for each block; else None."""
-    inside = np.array([any(n.split()[0] in ("article", "main") for n in b.path) for b in page])
-    if not inside.any():
-        return None
+def names_article(page: list[Block]) -> bool:
+    return any(n.split()[0] in ("article", "main") for b in page for n in b.path)
+
+
+def made_up_page(texts: list[str], draw: np.random.Generator) -> list[Block]:
+    """A page that names its article, from any texts; the longer ones become the article."""
+    ordered = sorted((str(t) for t in draw.choice(texts, 12)), key=len)
+    return [Block(("html", "body", str(draw.choice(AROUND)), "p"), t, 0.0) for t in ordered[:4]] + [
+        Block(("html", "body", "article", "p"), t, 0.0) for t in ordered[4:]]
+
+
+def training_page(page: list[Block], draw: np.random.Generator) -> tuple[list[Block], np.ndarray]:
+    """A varied copy of a page whose markup names its article, with a label for each block."""
     main, made, labels = draw.choice(MAIN), [], []
     drawn = sorted(draw.choice(len(page), min(len(page), 12), replace=False))
     chosen = page[:8] + [page[k] for k in drawn if 8 <= k < len(page) - 3] + page[max(8, len(page) - 3):]
@@ -134,20 +148,26 @@ def training_page(page: list[Block], draw: np.random.Generator) -> tuple[list[Bl
 
 
 def fit_labeller(pages: DataFrame, max_pages: int = 600) -> SequenceLabeller:
-    """Learn from about ``max_pages`` pages, chosen by a hash of their id."""
+    """Learn from about ``max_pages`` pages, chosen by a hash of their id.
+
+    Where fewer than 200 of them name their article, made-up pages with their texts fill up the rest.
+    """
     model, draw, known = SequenceLabeller(PATH_SIZE + WORD_SIZE + 2), np.random.default_rng(1), {}
     total = pages.count()
     rows = pages.where(drawn(F.xxhash64("page_id"), max_pages, total)).select("page_id", "html").toLocalIterator()
-    n_drawn, made = 0, []
+    n_drawn, made, texts = 0, [], []
     for r in rows:
         n_drawn += 1
-        page = training_page(blocks(r["html"]), draw)
-        if page:
-            made.append(page)
+        page = blocks(r["html"])
+        if names_article(page):
+            made.append(training_page(page, draw))
+        else:
+            texts += [b.text for b in page[:20]]
     if total and not n_drawn:
         raise ValueError(f"none of {total} pages was drawn to learn from")
-    if made:
-        model.fit([vectors(page, known) for page, _ in made], [labels for _, labels in made])
+    while len(made) < 200:
+        made.append(training_page(made_up_page(texts or PHRASES, draw), draw))
+    model.fit([vectors(page, known) for page, _ in made], [labels for _, labels in made])
     return model
 
 
