@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tidewell.llm import (
-    decontamination, licence_scan, licence_texts, ngram_join, page_text, pieces, quality_ranking,
+    common, decontamination, licence_scan, licence_texts, ngram_join, page_text, pieces, quality_ranking,
     quality_rules, repeated_text, suffix_sort, token_counts, toxicity,
 )
 from tidewell.llm.common import drawn, link_groups, read_table
@@ -62,7 +62,10 @@ def test_near_groups_match_all_pairs(spark, texts, monkeypatch, size, percent, r
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == {i: (len(sets[i]), group[i]) for i in sets}
 
 
-def test_link_groups_of_a_long_chain(spark):
+@pytest.mark.parametrize("task_links", [common.TASK_LINKS, 10])
+def test_link_groups_of_a_long_chain(spark, monkeypatch, task_links):
+    monkeypatch.setattr(common, "TASK_LINKS", task_links)
+    assert link_groups(spark.createDataFrame([], "a long, b long")).count() == 0
     links = spark.range(60).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b"))
     assert {tuple(r) for r in link_groups(links).collect()} == {(i, 0) for i in range(61)}
 
@@ -78,6 +81,14 @@ def test_repeated_bytes_match_all_windows(spark, texts, monkeypatch, block):
         assert bytes(row.kept) == bytes(b for k, b in enumerate(text) if k not in gone)
 
 
+def test_a_few_rows_are_drawn_from_any_number(spark):
+    hashes = spark.range(200_000).select(F.xxhash64("id").alias("h"))
+    share = hashes.where(drawn(F.col("h"), 10**10, 10**12)).count()
+    assert 1_700 < share < 2_300
+    least = spark.range(1).select(F.lit(-(1 << 63)).alias("h"))  # the first hash that a tiny share takes
+    assert least.where(drawn(F.col("h"), 10_000, 10**13)).count() == 1
+
+
 def test_suffix_sort_finds_repeated_starts():
     draw = random.Random(1)
     for letters in (b"ab", b"abc ", bytes(range(97, 123))):

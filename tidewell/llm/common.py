@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -114,10 +115,32 @@ def labelled_sample(labels: DataFrame, label: str, max_rows: int) -> DataFrame:
     return usable.where(drawn(F.xxhash64("doc_id"), max_rows, usable.count()))
 
 
+#: Links that one task joins at once, a few megabytes; more are joined in passes over the cluster.
+TASK_LINKS = 200_000
+
+
+def _join_links(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """(id, group) for links that fit in a task."""
+    root: dict = {}
+
+    def top(x):
+        while root.setdefault(x, x) != x:
+            root[x] = x = root[root[x]]
+        return x
+
+    for b in batches:
+        for one, other in zip(b["a"].tolist(), b["b"].tolist()):
+            one, other = top(one), top(other)
+            root[max(one, other)] = min(one, other)
+    ids = list(root)
+    yield pd.DataFrame({"id": ids, "group": [top(x) for x in ids]})
+
+
 def link_groups(links: DataFrame) -> DataFrame:
     """Connected groups of ``links`` (a, b): one row (id, group) per linked id.
 
-    ``group`` is the smallest id of the group. Every pass first links each id's larger
+    ``group`` is the smallest id of the group. Up to TASK_LINKS links are joined by one task, which
+    saves small inputs many jobs; the result is the same. For more, every pass first links each id's larger
     neighbours to its smallest one, then its smaller neighbours, until each group is a star
     around its smallest id; long chains take a logarithmic number of passes. A hot id is never
     gathered: both steps are minima, combined before the shuffle, and joins.
@@ -127,6 +150,9 @@ def link_groups(links: DataFrame) -> DataFrame:
 
     with Steps() as step:
         edges = step(links.where("a <> b").select(*larger_first(F.col("a"), F.col("b"))).distinct(), "links")
+        if edges.count() <= TASK_LINKS:
+            id_type = edges.schema["a"].dataType.simpleString()
+            return stored(edges.coalesce(1).mapInPandas(_join_links, f"id {id_type}, group {id_type}"), "link-groups")
         while True:
             unfinished = (
                 edges.groupBy("a").agg(F.count("*").alias("n")).where("n > 1").select("a")
