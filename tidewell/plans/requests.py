@@ -10,9 +10,9 @@ the small table of answers is checkpointed to the shared folder so the
 later steps read it instead of resolving again, each distinct target
 folder is listed and each distinct target file read once, and the outcome
 of every sent path is computed. Only then is the large request log joined,
-once, to those outcomes on the sent path (null-safe). AQE broadcasts the
-outcomes when they are small and otherwise splits the skewed side, the
-requests for a popular path.
+once, to those outcomes on the sent path (null-safe); file contents are
+attached last, by resolved path. AQE broadcasts the outcomes when they are
+small and otherwise splits the skewed side, the requests for a popular path.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidewell.operators.joins import left_join_spreading_nulls
 from tidewell.session import shared_root
 from tidewell.sources import files as fs
 
@@ -85,12 +86,12 @@ def browse_requested_folders(requests: DataFrame, root: str) -> DataFrame:
 
 
 def _file_payloads(answers: DataFrame, root: str, as_text: bool) -> DataFrame:
-    """Read each distinct resolved file once; keyed by ``resolved_path``."""
+    """Read each distinct resolved file once; keyed by ``_file``."""
     targets = answers.where(F.col("error").isNull() & (F.col("kind") == "file")).select("resolved_path").distinct()
     data = fs.read_binary_files(targets.withColumnRenamed("resolved_path", "path"), root)
     if as_text:
         data = fs.decode_text(data)
-    return data.withColumnRenamed("path", "resolved_path").withColumnRenamed("error", "read_error").drop("name")
+    return data.withColumnRenamed("path", "_file").withColumnRenamed("error", "read_error").drop("name")
 
 
 def _sent_name(path_col: str = "path"):
@@ -107,26 +108,29 @@ def _file_error():
     )
 
 
-def _file_outcomes(requests: DataFrame, root: str, as_text: bool) -> DataFrame:
+def _with_files(requests: DataFrame, root: str, as_text: bool) -> DataFrame:
+    """Each request with its resolved path and, where that is a file, what was read from it.
+
+    Requests meet the narrow table of resolved paths first, so file contents are joined, and
+    shuffled, only once. Requests that name no readable file have no key and are spread out.
+    """
     answers = _answers(requests, root)
-    return answers.join(_file_payloads(answers, root, as_text), "resolved_path", "left")
+    named = F.when(F.col("error").isNull() & (F.col("kind") == "file"), F.col("resolved_path"))
+    return left_join_spreading_nulls(
+        _per_request(requests, answers), _file_payloads(answers, root, as_text), [named], ["_file"], ["request_id"])
 
 
 def download_requested_files(requests: DataFrame, root: str) -> DataFrame:
     """Exact bytes of each downloaded file: ``request_id, path, name, length, content, error``."""
     downloads = requests.where(F.col("route") == DOWNLOAD).select("request_id", "path")
-    outcomes = _file_outcomes(downloads, root, as_text=False).select(
-        "_sent", "length", "content", _file_error().alias("error")
-    )
-    joined = _per_request(downloads, outcomes)
-    return joined.select("request_id", "path", _sent_name().alias("name"), "length", "content", "error")
+    return _with_files(downloads, root, as_text=False).select(
+        "request_id", "path", _sent_name().alias("name"), "length", "content", _file_error().alias("error"))
 
 
 def preview_requested_files(requests: DataFrame, root: str) -> DataFrame:
     """Each previewed file as LF-normalized text: ``request_id, path, text, error``."""
     previews = requests.where(F.col("route") == PREVIEW).select("request_id", "path")
-    outcomes = _file_outcomes(previews, root, as_text=True).select("_sent", "text", _file_error().alias("error"))
-    return _per_request(previews, outcomes).select("request_id", "path", "text", "error")
+    return _with_files(previews, root, as_text=True).select("request_id", "path", "text", _file_error().alias("error"))
 
 
 def answer_path_requests(requests: DataFrame, root: str) -> DataFrame:
