@@ -153,6 +153,16 @@ def test_request_replay(spark, tree):
     assert answers[9] == (200, None, 0, None) and answers[10] == (200, None, None, 7)
 
 
+def _plan_for_small_log(spark, tree, folder, route, replay) -> str:
+    """The plan for a stored log of one request: small enough to broadcast what is taken for its size."""
+    _requests(spark, [(1, route, "a.txt")]).write.parquet(str(folder / "log"))
+    return replay(spark.read.parquet(str(folder / "log")), tree)._jdf.queryExecution().executedPlan().toString()
+
+
+def test_previewed_texts_are_not_broadcast(spark, tree, tmp_path):
+    assert "SortMergeJoin" in _plan_for_small_log(spark, tree, tmp_path, "preview-file", requests.preview_requested_files)
+
+
 @pytest.mark.parametrize("follow", [False, True])
 def test_walk_is_independent_of_expansion_budget(spark, tree, follow):
     def rows(budget):

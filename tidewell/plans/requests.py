@@ -113,11 +113,13 @@ def _with_files(requests: DataFrame, root: str, as_text: bool) -> DataFrame:
 
     Requests meet the narrow table of resolved paths first, so file contents are joined, and
     shuffled, only once. Requests that name no readable file have no key and are spread out.
+    The planner knows the size of the paths, not of the files behind them, and would broadcast
+    all contents through the driver: a merge join is asked for.
     """
     answers = _answers(requests, root)
     named = F.when(F.col("error").isNull() & (F.col("kind") == "file"), F.col("resolved_path"))
-    return left_join_spreading_nulls(
-        _per_request(requests, answers), _file_payloads(answers, root, as_text), [named], ["_file"], ["request_id"])
+    contents = _file_payloads(answers, root, as_text).hint("merge")
+    return left_join_spreading_nulls(_per_request(requests, answers), contents, [named], ["_file"], ["request_id"])
 
 
 def download_requested_files(requests: DataFrame, root: str) -> DataFrame:
