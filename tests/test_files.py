@@ -163,6 +163,10 @@ def test_previewed_texts_are_not_broadcast(spark, tree, tmp_path):
     assert "SortMergeJoin" in _plan_for_small_log(spark, tree, tmp_path, "preview-file", requests.preview_requested_files)
 
 
+def test_downloaded_contents_are_not_broadcast(spark, tree, tmp_path):
+    assert "SortMergeJoin" in _plan_for_small_log(spark, tree, tmp_path, "download-file", requests.download_requested_files)
+
+
 @pytest.mark.parametrize("follow", [False, True])
 def test_walk_is_independent_of_expansion_budget(spark, tree, follow):
     def rows(budget):
