@@ -29,6 +29,27 @@ def test_texts_that_differ_only_in_wording_are_ranked():
     assert right.mean() > 0.95
 
 
+def test_all_pairs_of_documents_shape_the_ranking():
+    draw = np.random.default_rng(8)
+    good = np.repeat([1, 0], [300, 60])
+    vectors = (draw.random((360, 5)) + 0.2 * good[:, None] * draw.random(5)).astype(np.float32)
+    ranking = quality_ranking.learn_ranking(vectors, good)
+    ahead = (vectors[good == 1][:, None] - vectors[good == 0][None]).reshape(-1, 5)
+    slope = -(ahead / (1 + np.exp(ahead @ ranking.weights))[:, None]).mean(axis=0) + 1e-4 * ranking.weights
+    assert np.abs(slope).max() < 1e-3  # no other weights explain the pairs better
+    assert (vectors @ ranking.weights < ranking.threshold).sum() == 60
+
+
+def test_every_labelled_document_is_learned_from(spark):
+    draw = random.Random(9)
+    rows = [(k, " ".join(draw.choices("abcdefghijklmnopqrstuvwxyz", k=30)), int(draw.random() < 0.7)) for k in range(15_000)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, quality int")
+    scored = quality_ranking.score_quality(table, quality_ranking.fit_ranking(table, table.select("doc_id", "quality")))
+    learned = scored.join(table, "doc_id").where("not held_out").agg(
+        F.expr("count_if(predicted = 0) AS rejected"), F.expr("count_if(quality = 0) AS bad")).first()
+    assert learned.rejected == learned.bad
+
+
 def test_toxic_texts_are_found_and_clean_ones_left_alone(spark, data_root):
     folder = os.path.join(data_root, "sf0.1")  # smaller tables hold too few toxic texts to learn from
     scored = toxicity.score_document_toxicity(spark, folder).where("held_out")

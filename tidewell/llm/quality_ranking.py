@@ -4,11 +4,15 @@ Every pair of a good and a bad document says that the first should score higher.
 that preference is the logistic function of the difference between their scores, which are linear
 in a few measures of the whole text and in its hashed words and word pairs. A quantile of the
 learned scores becomes the threshold.
+
+All labelled documents take part, and all their pairs. How often a document loses depends only on
+its score and on how the scores of the other kind are spread, so pairs are never formed: one pass
+over the documents counts their scores, the next one adds up the slope.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from zlib import crc32
 
@@ -17,7 +21,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewell.llm.common import held_out, labelled_sample, read_table
+from tidewell.llm.common import Steps, held_out, read_table
 
 SYMBOLS = "#*$%&|<>!"
 #: The score at the learned threshold.
@@ -28,6 +32,11 @@ BUCKETS = 1 << 8
 WORDING = 0.5
 #: Distinct words whose hashes a task remembers.
 MAX_CACHED = 500_000
+#: Cells in which scores are counted, and their range in lengths of the weights; no vector is longer.
+CELLS, REACH = 2_000, 4.0
+
+#: A sum over documents, given their vectors and whether they are good.
+Part = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
 
 def describe(text: str | None) -> list[float]:
@@ -87,44 +96,131 @@ class Ranking:
         return 1 / (1 + np.exp(-np.clip(raw, -50, 50)))
 
 
-def learn_ranking(measures: np.ndarray, good: np.ndarray, partners: int = 10, steps: int = 500,
-                  seed: int = 7) -> Ranking:
-    """Fit the weights to pairs of a good and a bad row; each row meets ``partners`` others at least.
-
+def _count_scores(weights: np.ndarray, low: float, high: float) -> Part:
+    """Bad and good documents by score, in cells from ``low`` to ``high``; the outer cells take what lies beyond."""
+    weights = weights.astype(np.float32)
+
+    def counted(vectors: np.ndarray, good: np.ndarray) -> np.ndarray:
+        cell = np.clip((vectors @ weights - low) * (CELLS / (high - low)), 0, CELLS - 1).astype(int)
+        return np.bincount(cell + CELLS * good, minlength=2 * CELLS).reshape(2, CELLS)
+
+    return counted
+
+
+def _loss(total: Callable[[Part], np.ndarray], weights: np.ndarray, pull: float) -> tuple[float, np.ndarray]:
+    """Mean logistic loss over all pairs of a good and a bad document, and its slope."""
+    reach = REACH * max(1.0, float(np.linalg.norm(weights)))
+    bad, good = total(_count_scores(weights, -reach, reach))
+    middles = (np.arange(CELLS) + 0.5) * (2 * reach / CELLS) - reach
+    ahead = np.clip(middles[:, None] - middles[None, good > 0], -50, 50)
+    loses = 1 / (1 + np.exp(-ahead)) @ (good[good > 0] / good.sum())  # a good one, to a bad one with this score
+    behind = np.clip(middles[None, bad > 0] - middles[:, None], -50, 50)
+    lost = 1 / (1 + np.exp(-behind)) @ (bad[bad > 0] / bad.sum())  # by a good one with this score
+    loss = bad[bad > 0] @ np.logaddexp(0, ahead[bad > 0]) @ good[good > 0] / bad.sum() / good.sum()
+    push, single = np.stack([loses / bad.sum(), -lost / good.sum()]), weights.astype(np.float32)
+
+    def slope(vectors: np.ndarray, good: np.ndarray) -> np.ndarray:
+        scores = vectors @ single
+        return np.where(good == 1, np.interp(scores, middles, push[1]), np.interp(scores, middles, push[0])) @ vectors
+
+    # A small pull to zero keeps the weights finite where all pairs can be told apart.
+    return loss + pull / 2 * weights @ weights, total(slope) + pull * weights
+
+
+def _towards(slope: np.ndarray, moves: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+    """The next move down the slope, its curvature taken from the last moves (L-BFGS)."""
+    if not moves:
+        return -4.0 * slope
+    move, shares = -slope, []
+    for went, bent in reversed(moves):
+        shares.append((went @ move) / (went @ bent))
+        move = move - shares[-1] * bent
+    went, bent = moves[-1]
+    move = move * ((went @ bent) / (bent @ bent))
+    for (went, bent), share in zip(moves, reversed(shares)):
+        move = move + (share - (bent @ move) / (went @ bent)) * went
+    return move
+
+
+def _threshold(total: Callable[[Part], np.ndarray], weights: np.ndarray, rejected: int) -> float:
+    """A value with ``rejected`` scores below it, halfway to the next one; equal scores all pass."""
+    high = REACH * max(1.0, float(np.linalg.norm(weights)))
+    low = -high
+    for _ in range(3):
+        below = total(_count_scores(weights, low, high)).sum(axis=0).cumsum()
+        width = (high - low) / CELLS
+        apart = np.flatnonzero(below == rejected)
+        if len(apart):
+            return low + (apart[0] + apart[-1] + 2) / 2 * width
+        low += int(np.searchsorted(below, rejected)) * width
+        high = low + width
+    return low
+
+
+def learn_from(total: Callable[[Part], np.ndarray], width: int, steps: int = 12, pull: float = 1e-4) -> Ranking:
+    """Fit the weights to all pairs of a good and a bad document; as many fall below the threshold as are bad.
+
+    ``total`` adds up a function of vectors and labels over all documents, however many hold them.
     Without both kinds there is no preference: all weights stay 0 and every text passes.
     """
-    above, below = np.flatnonzero(good == 1), np.flatnonzero(good == 0)
-    weights = np.zeros(measures.shape[1], measures.dtype)
-    if not len(above) or not len(below):
-        return Ranking(weights, -1.0)
-    draw = np.random.default_rng(seed)
-    n = partners * max(len(above), len(below))
-    better, worse = draw.permutation(np.resize(above, n)), draw.permutation(np.resize(below, n))
-    for _ in range(steps):  # logistic loss with a small pull to zero, so separable pairs stay finite
-        raw = measures @ weights
-        wrong = 1 / (1 + np.exp(np.clip(raw[better] - raw[worse], -50, 50)))
-        push = np.bincount(better, wrong, len(measures)) - np.bincount(worse, wrong, len(measures))
-        weights += 4.0 * (push.astype(measures.dtype) @ measures / n - 1e-4 * weights)
-    raw = np.sort(measures @ weights)
-    k = len(below)  # as many rejected as the labels reject
-    return Ranking(weights, float((raw[k - 1] + raw[min(k, len(raw) - 1)]) / 2))
-
-
-def fit_ranking(docs: DataFrame, labels: DataFrame, max_rows: int = 10_000) -> Ranking:
-    """Learn from about ``max_rows`` documents with a ``quality`` label that isn't held out."""
+    weights = np.zeros(width)
+    bad, _ = kinds = total(_count_scores(weights, -1, 1)).sum(axis=1)
+    if not kinds.all():
+        return Ranking(weights.astype(np.float32), -1.0)
+    moves: list[tuple[np.ndarray, np.ndarray]] = []
+    loss, slope = _loss(total, weights, pull)
+    for _ in range(steps):
+        move = _towards(slope, moves)
+        new_loss, new_slope = _loss(total, weights + move, pull)
+        while new_loss > loss + 1e-4 and np.abs(move).max() > 1e-4:  # too far
+            move = move / 4
+            new_loss, new_slope = _loss(total, weights + move, pull)
+        if move @ (new_slope - slope) > 1e-9:
+            moves.append((move, new_slope - slope))
+        weights, loss, slope = weights + move, new_loss, new_slope
+        if np.abs(slope).max() < 1e-4:
+            break
+    return Ranking(weights.astype(np.float32), _threshold(total, weights, int(bad)))
+
+
+def learn_ranking(vectors: np.ndarray, good: np.ndarray) -> Ranking:
+    """``learn_from`` for documents that fit in memory."""
+    return learn_from(lambda part: part(vectors, good), vectors.shape[1])
+
+
+def fit_ranking(docs: DataFrame, labels: DataFrame) -> Ranking:
+    """Learn from every document with a ``quality`` label that isn't held out.
+
+    Texts are described once; each pass over their vectors gives the driver one small sum a task.
+    """
     def described(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         describer = Describer()
         for b in batches:
-            yield pd.DataFrame({"doc_id": b["doc_id"], "quality": b["quality"],
-                                "vector": [describer.vector(t).tobytes() for t in b["text"]]})
-
-    sample = F.broadcast(labelled_sample(labels, "quality", max_rows))  # bounded by max_rows
-    rows = sorted(
-        docs.select("doc_id", "text").join(sample, "doc_id").select("doc_id", "text", "quality")
-        .mapInPandas(described, "doc_id long, quality int, vector binary").collect()
-    )
-    vectors = np.frombuffer(b"".join(r.vector for r in rows), np.float32).reshape(-1, Describer.width)
-    return learn_ranking(vectors, np.array([r.quality for r in rows]))
+            for at in range(0, len(b), 1000):
+                part = b.iloc[at:at + 1000]
+                yield pd.DataFrame({"doc_id": part["doc_id"], "vector": [describer.vector(t).tobytes() for t in part["text"]]})
+
+    usable = labels.where(~held_out(F.col("doc_id")) & F.col("quality").isin(0, 1)).select("doc_id", "quality")
+    vectors = docs.where(~held_out(F.col("doc_id"))).select("doc_id", "text").mapInPandas(
+        described, "doc_id long, vector binary")
+    with Steps() as step:
+        # Vectors are joined, not texts: they are no larger, and all of one length.
+        learned = step(vectors.join(usable, "doc_id").select("vector", F.col("quality").cast("int").alias("good")), "described-texts")
+
+        def total(part: Part) -> np.ndarray:
+            nothing = part(np.empty((0, Describer.width), np.float32), np.empty(0, int)).astype(float)
+
+            def summed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+                found = nothing.copy()
+                for b in batches:
+                    rows = np.frombuffer(b"".join(b["vector"]), np.float32).reshape(-1, Describer.width)
+                    found += part(rows, b["good"].to_numpy())
+                yield pd.DataFrame({"total": [found.tobytes()]})
+
+            sums = learned.mapInPandas(summed, "total binary").collect()
+            return sum((np.frombuffer(r.total).reshape(nothing.shape) for r in sums), nothing)
+
+        return learn_from(total, Describer.width)
 
 
 def score_quality(docs: DataFrame, ranking: Ranking) -> DataFrame:
