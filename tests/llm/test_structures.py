@@ -7,8 +7,10 @@ import random
 import re
 from itertools import product
 
+import pytest
 from pyspark.sql import functions as F
 
+from tidewell.llm import common
 from tidewell.llm import conversation_repair as repair
 from tidewell.llm import merkle_manifest as merkle
 from tidewell.llm import tensored_minhash
@@ -48,6 +50,31 @@ def test_near_copies_match_all_pairs(spark):
     assert tensored_minhash.group_near_copies(docs.limit(0)).count() == 0
 
 
+def test_near_copies_do_not_shuffle_every_text(spark, monkeypatch):
+    plans, write = [], common._write
+    monkeypatch.setattr(common, "_write", lambda df, purpose: (
+        plans.append(df._jdf.queryExecution().executedPlan().toString()), write(df, purpose))[1])
+    docs = spark.createDataFrame([(i, f"a b c d {i // 2}") for i in range(8)], "doc_id long, text string")
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, "-1")  # as if each table were too large to broadcast
+    try:
+        tensored_minhash.group_near_copies(docs, size=2, percent=80)
+    finally:
+        spark.conf.set(threshold, before)
+    shuffled = [plan for plan in plans if "text#" in plan and "SortMergeJoin" in plan]
+    assert shuffled and all("BroadcastHashJoin" in plan for plan in shuffled)
+
+
+@pytest.mark.parametrize("words", [common.MARK_WORDS, 1])
+def test_rows_named_are_those_of_a_semi_join(spark, monkeypatch, words):
+    monkeypatch.setattr(common, "MARK_WORDS", words)  # with one word, most rows share a bit with a named one
+    rows = spark.createDataFrame([(k % 500 if k % 7 else None, k) for k in range(1000)], "id long, n long")
+    ids = spark.createDataFrame([(k,) for k in [None, *range(0, 600, 9), 9]], "id long")
+    named = {r.n for r in common.rows_named(rows, ids, "id").collect()}
+    assert named == {k for k in range(1000) if k % 7 and k % 500 % 9 == 0}
+
+
 def plain_repair(codes: str) -> tuple[int, str]:
     """Tries every row of edits with up to two insertions."""
     found = []

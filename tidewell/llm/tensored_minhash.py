@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tidewell.llm.common import Steps, read_table, stored
 from tidewell.llm.ngram_join import beside_first, distinct_sets, near_groups, set_keys, with_groups
-from tidewell.llm.shingles import Shingler, mix
+from tidewell.llm.shingles import mix
 
 #: Short bands of a document, and minhashes in each. Two documents with a similarity of 0.8 agree on a
 #: band with a chance of 0.8 ** 3 and miss each other in all tables with one of 1 in 20,000; with a
@@ -61,20 +61,18 @@ def group_near_copies(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
     a doc_id of its own.
     """
     def keyed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        shingler = Shingler(size)
         for b in batches:
             for at in range(0, len(b), 1000):
                 part = b.iloc[at:at + 1000]
-                yield pd.DataFrame({"id": part["doc_id"], "parts": [
-                    table_keys(bands(shingler.shingles(t))).view(np.int64) for t in part["text"]]})
+                yield pd.DataFrame({"id": part["id"], "parts": [
+                    table_keys(short.view(np.uint64)).view(np.int64) for short in part["sketch"]]})
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
     with Steps() as step:
-        every = step(set_keys(docs, size), "set-keys")
+        every = step(set_keys(docs, size, bands), "set-keys")
         texts = step(distinct_sets(every), "distinct-sets")
-        tables = step(
-            docs.select("doc_id", "text").join(texts.select(F.col("id").alias("doc_id")), "doc_id", "left_semi")
-            .mapInPandas(keyed, f"id {id_type}, parts array<long>"), "table-keys").select("id", F.explode("parts").alias("part"))
+        tables = texts.select("id", "sketch").mapInPandas(keyed, f"id {id_type}, parts array<long>").select(
+            "id", F.explode("parts").alias("part"))
         # Documents near each other meet in many tables; to compare them once is enough.
         meeting = step(beside_first(tables).groupBy("first", "id").agg(F.min("part").alias("part")), "meeting-documents")
         groups = near_groups(meeting, texts, docs, size, percent)
