@@ -133,6 +133,35 @@ def test_tokens_and_pieces_match_their_libraries():
     assert [coder.decode(coder.encode(t)) for t in texts] == texts
 
 
+def test_piece_ids_stay_right_when_words_are_forgotten(monkeypatch):
+    import sentencepiece
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    monkeypatch.setattr(pieces, "MAX_WORDS", 20)
+    coder, library = pieces.PieceCoder(path), sentencepiece.SentencePieceProcessor(model_file=path)
+    texts = [" ".join(f"word{k % 7} {chr(97 + k % 26)}{k * k}▁x  é{k}" for k in range(n, n + 30)) for n in range(0, 90, 10)]
+    assert [coder.encode(t) for t in texts] == library.encode(texts)
+    assert len(coder.units) <= 20 and len(coder.older_units) <= 20
+
+
+def test_memory_goes_back_when_a_task_ends():
+    def held() -> int:
+        with open("/proc/self/smaps_rollup") as f:
+            return next(int(line.split()[1]) for line in f if line.startswith("Pss_Anon:")) // 1024
+
+    last = []
+
+    def work(batches):
+        for n in batches:
+            texts = [bytes(600) for _ in range(n)]
+            last.append(texts[-1])  # lies behind the others, so freeing them alone gives nothing back
+            yield n
+
+    before = held()
+    assert list(common.releasing(work)(iter([300_000]))) == [300_000]
+    assert held() - before < 60  # of about 180 MB
+
+
 def test_benchmark_passages_are_found(spark):
     draw = random.Random(3)
     words = [f"w{k}" for k in range(500)]

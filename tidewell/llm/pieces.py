@@ -19,14 +19,17 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewell.llm.common import read_table
+from tidewell.llm.common import read_table, releasing
 
 SPACE = "▁"
+#: Known pairs and ends of pieces that a worker remembers.
 MAX_CACHED = 400_000
+#: Words in each of the two generations that a worker remembers.
+MAX_WORDS = 150_000
 
 
 def unit_pattern(pieces: Iterable[str]) -> re.Pattern:
-    """Matches stretches of text that no piece reaches across, so each is encoded for itself.
+    """Matches stretches of text, with plain spaces, that no piece reaches across, so each is encoded for itself.
 
     No piece goes on with a space after another character. Where none joins a letter to another
     kind of character either, words end before their punctuation.
@@ -34,9 +37,9 @@ def unit_pattern(pieces: Iterable[str]) -> re.Pattern:
     joined = {piece[k:k + 2] for piece in pieces for k in range(len(piece) - 1)}
     letters = {c for pair in joined for c in pair if c.isalpha()}
     if not letters or any((a in letters) != (b in letters) for a, b in joined if a != SPACE):
-        return re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
+        return re.compile(" *[^ ]+| +")
     letter = "".join(sorted(letters))
-    return re.compile(f"{SPACE}*[{letter}]+|{SPACE}*[^{SPACE}{letter}]+|{SPACE}+")
+    return re.compile(f" *[{letter}]+| *[^ {letter}]+| +")
 
 
 class PieceCoder:
@@ -62,7 +65,9 @@ class PieceCoder:
         self.followed: dict[str, tuple[str, list[str]]] = {}
         self.apart: dict[str, dict[str, bool]] = defaultdict(dict)  # by the left piece, then the right one
         self.n_pairs = 0
-        self.units: dict[str, list[int]] = {}
+        # Ids as the bytes of 32-bit integers: lists of them would take more memory.
+        self.units: dict[str, bytes] = {}
+        self.older_units: dict[str, bytes] = {}
 
     def _merged(self, text: str) -> list[str]:
         """Pieces of a short string by merging, best pair first."""
@@ -131,22 +136,30 @@ class PieceCoder:
             end -= len(back[end])
         return [i for piece in reversed(path) for i in self._piece_ids(piece)]
 
+    def _unit_ids(self, unit: str) -> bytes:
+        """Ids of a unit that the newer generation lacks; words not met for a whole generation are forgotten."""
+        found = self.older_units.get(unit)
+        if found is None:
+            found = np.array(self.search(unit.replace(" ", SPACE)), np.int32).tobytes()
+        if len(unit) <= 4 * self.longest:
+            if len(self.units) >= MAX_WORDS:
+                self.older_units, self.units = self.units, {}
+            self.units[unit] = found
+        return found
+
+    def id_array(self, text: str | None) -> np.ndarray:
+        """The ids of a text as 32-bit integers; none for a null or empty text."""
+        if not text:
+            return np.empty(0, np.int32)
+        if max(len(self.followed), self.n_pairs) > MAX_CACHED:
+            self.followed.clear()
+            self.apart.clear()
+            self.n_pairs = 0
+        units = self.unit.findall(" " + text.replace(SPACE, " "))
+        return np.frombuffer(b"".join([self.units.get(unit) or self._unit_ids(unit) for unit in units]), np.int32)
+
     def encode(self, text: str | None) -> list[int]:
-        ids: list[int] = []
-        if text:
-            if max(len(self.units), len(self.followed), self.n_pairs) > MAX_CACHED:
-                self.units.clear()
-                self.followed.clear()
-                self.apart.clear()
-                self.n_pairs = 0
-            for unit in self.unit.findall(SPACE + text.replace(" ", SPACE)):
-                found = self.units.get(unit)
-                if found is None:
-                    found = self.search(unit)
-                    if len(unit) <= 4 * self.longest:
-                        self.units[unit] = found
-                ids += found
-        return ids
+        return self.id_array(text).tolist()
 
     def decode(self, ids: list[int]) -> str:
         return b"".join([self.bytes[i] for i in ids])[1:].decode("utf-8", "replace")
@@ -159,12 +172,13 @@ def _coder(path: str) -> PieceCoder:
 
 def encode_texts(docs: DataFrame, model_path: str) -> DataFrame:
     """``docs`` (doc_id, text) with ``ids`` array<int>; null and empty texts have none."""
+    @releasing
     def encoded(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         coder = _coder(model_path)
         for b in batches:
             for at in range(0, len(b), 1000):
                 part = b.iloc[at:at + 1000]
-                yield part.assign(ids=[np.array(coder.encode(t), np.int32) for t in part["text"]])
+                yield part.assign(ids=[coder.id_array(t) for t in part["text"]])
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInPandas(encoded, f"doc_id {id_type}, text string, ids array<int>")
@@ -172,6 +186,7 @@ def encode_texts(docs: DataFrame, model_path: str) -> DataFrame:
 
 def decode_ids(encoded: DataFrame, model_path: str) -> DataFrame:
     """Adds ``decoded``, the text that ``ids`` stand for; without ids it is empty."""
+    @releasing
     def decoded(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         coder = _coder(model_path)
         for ids in batches:

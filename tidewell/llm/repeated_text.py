@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewell.llm.common import Steps, read_table, stored
+from tidewell.llm.common import Steps, read_table, releasing, stored
 from tidewell.llm.suffix_sort import repeated_starts
 
 LENGTH = 200
@@ -118,6 +118,7 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     have a doc_id, and rows with the same one must be copies."""
     id_type = docs.schema["doc_id"].dataType.simpleString()
 
+    @releasing
     def cut_all(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
             ids, texts = b["doc_id"].to_numpy(), [bytes(t) for t in b["text"]]
@@ -128,6 +129,7 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
                 yield pd.DataFrame({"doc_id": ids[here[of]], "at": at, "n": n, "anchor": anchor,
                                     "content": content, "periodic": periodic.astype(bool)})
 
+    @releasing
     def sort_all(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held: list[pd.DataFrame] = []
         for b in batches:
@@ -142,6 +144,7 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
         if held:
             yield _sort_pieces(pd.concat(held).drop_duplicates(["anchor", "content"]), length)
 
+    @releasing
     def hash_windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
             for k in range(0, len(b), 1000):
