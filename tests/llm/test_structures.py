@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+from collections import Counter
 from itertools import product
 
 import pytest
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from tidewell.llm import common
 from tidewell.llm import conversation_repair as repair
 from tidewell.llm import merkle_manifest as merkle
-from tidewell.llm import tensored_minhash
+from tidewell.llm import ngram_join, tensored_minhash
 
 WORD = re.compile("[^\x20\x09-\x0D]+")
 
@@ -50,7 +51,8 @@ def test_near_copies_match_all_pairs(spark):
     assert tensored_minhash.group_near_copies(docs.limit(0)).count() == 0
 
 
-def test_near_copies_do_not_shuffle_every_text(spark, monkeypatch):
+@pytest.mark.parametrize("grouped", [tensored_minhash.group_near_copies, ngram_join.join_documents])
+def test_near_copies_do_not_shuffle_every_text(spark, monkeypatch, grouped):
     plans, write = [], common._write
     monkeypatch.setattr(common, "_write", lambda df, purpose: (
         plans.append(df._jdf.queryExecution().executedPlan().toString()), write(df, purpose))[1])
@@ -59,13 +61,22 @@ def test_near_copies_do_not_shuffle_every_text(spark, monkeypatch):
     before = spark.conf.get(threshold)
     spark.conf.set(threshold, "-1")  # as if each table were too large to broadcast
     try:
-        tensored_minhash.group_near_copies(docs, size=2, percent=80)
+        grouped(docs, size=2, percent=80)
     finally:
         spark.conf.set(threshold, before)
     shuffled = [plan for plan in plans if "text#" in plan and "SortMergeJoin" in plan]
     assert shuffled and all("BroadcastHashJoin" in plan for plan in shuffled)
 
 
+@pytest.mark.parametrize("grouped", [tensored_minhash.group_near_copies, ngram_join.join_documents])
+def test_near_copies_with_repeated_and_missing_ids_and_texts(spark, grouped):
+    text = " ".join(f"w{k}" for k in range(60))  # made up for the test, like the others
+    rows = [(1, None), (2, text), (2, text), (3, text + " end"), (4, ""), (5, text), (5, text), (6, "other words"), (None, "no id")]
+    got = grouped(spark.createDataFrame(rows, "doc_id long, text string"), size=2, percent=80).collect()
+    assert Counter((r.doc_id, r.component_id) for r in got) == Counter(
+        [(1, 1), (2, 2), (2, 2), (3, 2), (4, 4), (5, 2), (5, 2), (6, 6), (None, None)])
+
+
 @pytest.mark.parametrize("words", [common.MARK_WORDS, 1])
 def test_rows_named_are_those_of_a_semi_join(spark, monkeypatch, words):
     monkeypatch.setattr(common, "MARK_WORDS", words)  # with one word, most rows share a bit with a named one

@@ -69,7 +69,7 @@ def group_near_copies(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
     with Steps() as step:
-        every = step(set_keys(docs, size, bands), "set-keys")
+        every = step(set_keys(docs, size, lambda s: (bands(s).view(np.int64),), {"sketch": "array<long>"}), "set-keys")
         texts = step(distinct_sets(every), "distinct-sets")
         tables = texts.select("id", "sketch").mapInPandas(keyed, f"id {id_type}, parts array<long>").select(
             "id", F.explode("parts").alias("part"))
