@@ -66,6 +66,8 @@ def test_near_copies_do_not_shuffle_every_text(spark, monkeypatch, grouped):
         spark.conf.set(threshold, before)
     shuffled = [plan for plan in plans if "text#" in plan and "SortMergeJoin" in plan]
     assert shuffled and all("BroadcastHashJoin" in plan for plan in shuffled)
+    # Shingle sets go from their texts straight to their region; none is stored and joined once more.
+    assert not any("FileScan" in line and re.search(r"\bshingles#", line) for plan in plans for line in plan.splitlines())
 
 
 @pytest.mark.parametrize("grouped", [tensored_minhash.group_near_copies, ngram_join.join_documents])
