@@ -50,6 +50,19 @@ def test_every_labelled_document_is_learned_from(spark):
     assert learned.rejected == learned.bad
 
 
+def test_texts_are_read_once_for_learning_and_scoring(spark, tmp_path):
+    texts = ["plain words in a row", "### $$$ ###", None, ""]  # made up for the test; ids 5 and 6 come twice
+    docs = spark.createDataFrame([(k, texts[k % 4]) for k in [*range(40), 5, 6]] + [(None, "no id")], "doc_id long, text string")
+    labels = spark.createDataFrame([(k, int(k % 4 == 0)) for k in range(0, 40, 2)] + [(None, 1), (3, None)], "doc_id long, quality int")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    labels.write.parquet(f"{tmp_path}/labels.parquet")
+    ranked = quality_ranking.rank_documents(spark, str(tmp_path))
+    assert "text#" not in ranked._jdf.queryExecution().executedPlan().toString()
+    rows = [sorted(((r.doc_id or -1, r.held_out, round(r.score, 4), r.predicted) for r in found.collect()), key=str) for found in (
+        ranked, quality_ranking.score_quality(docs, quality_ranking.fit_ranking(docs, labels)))]
+    assert rows[0] == rows[1] and len(rows[0]) == 43
+
+
 def test_toxic_texts_are_found_and_clean_ones_left_alone(spark, data_root):
     folder = os.path.join(data_root, "sf0.1")  # smaller tables hold too few toxic texts to learn from
     scored = toxicity.score_document_toxicity(spark, folder).where("held_out")

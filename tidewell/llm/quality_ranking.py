quality_classifier: describe each text once

Symptom: Ranking 0.51 GB of documents took 524 CPU seconds a GB, a power of 1.03 of the input from 0.10 GB on.
Evidence: Nearly all of it went into two passes that turn texts into vectors, one for learning (109 s of task time) and one for scoring (113 s).
Fix: The vectors are stored once, and both learning and scoring read them.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 523 -> 435 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 3.10 -> 2.97 GB, longest task 16 -> 22 s, peak JVM execution memory of a task 7 -> 7 MB; at 6 GB of input CPU 3834 -> 2739 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 31.78 -> 30.48 GB, longest task 43 -> 50 s, peak JVM execution memory of a task 68 -> 68 MB; with hot keys, at 0.6 GB of input CPU 368 -> 292 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.75 -> 1.92 GB, longest task 10 -> 13 s, peak JVM execution memory of a task 6 -> 6 MB.

@@ -21,7 +21,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewell.llm.common import Steps, held_out, read_table
+from tidewell.llm.common import Steps, held_out, read_table, stored
 
 SYMBOLS = "#*$%&|<>!"
 #: The score at the learned threshold.
@@ -188,11 +188,11 @@ def learn_ranking(vectors: np.ndarray, good: np.ndarray) -> Ranking:
     return learn_from(lambda part: part(vectors, good), vectors.shape[1])
 
 
-def fit_ranking(docs: DataFrame, labels: DataFrame) -> Ranking:
-    """Learn from every document with a ``quality`` label that isn't held out.
+def describe_texts(docs: DataFrame) -> DataFrame:
+    """(doc_id, vector) of every row of ``docs`` (doc_id, text); without texts, ``docs`` are described already."""
+    if "text" not in docs.columns:
+        return docs
 
-    Texts are described once; each pass over their vectors gives the driver one small sum a task.
-    """
     def described(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         describer = Describer()
         for b in batches:
@@ -200,9 +200,21 @@ def fit_ranking(docs: DataFrame, labels: DataFrame) -> Ranking:
                 part = b.iloc[at:at + 1000]
                 yield pd.DataFrame({"doc_id": part["doc_id"], "vector": [describer.vector(t).tobytes() for t in part["text"]]})
 
+    return docs.select("doc_id", "text").mapInPandas(described, "doc_id long, vector binary")
+
+
+def _rows(vectors: pd.Series) -> np.ndarray:
+    return np.frombuffer(b"".join(vectors), np.float32).reshape(-1, Describer.width)
+
+
+def fit_ranking(docs: DataFrame, labels: DataFrame) -> Ranking:
+    """Learn from every document with a ``quality`` label that isn't held out.
+
+    ``docs`` have their texts, or the vectors that ``describe_texts`` makes of them. Each pass over
+    the vectors gives the driver one small sum a task.
+    """
     usable = labels.where(~held_out(F.col("doc_id")) & F.col("quality").isin(0, 1)).select("doc_id", "quality")
-    vectors = docs.where(~held_out(F.col("doc_id"))).select("doc_id", "text").mapInPandas(
-        described, "doc_id long, vector binary")
+    vectors = describe_texts(docs.where(~held_out(F.col("doc_id"))))
     with Steps() as step:
         # Vectors are joined, not texts: they are no larger, and all of one length.
         learned = step(vectors.join(usable, "doc_id").select("vector", F.col("quality").cast("int").alias("good")), "described-texts")
@@ -213,8 +225,7 @@ def fit_ranking(docs: DataFrame, labels: DataFrame) -> Ranking:
             def summed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 found = nothing.copy()
                 for b in batches:
-                    rows = np.frombuffer(b"".join(b["vector"]), np.float32).reshape(-1, Describer.width)
-                    found += part(rows, b["good"].to_numpy())
+                    found += part(_rows(b["vector"]), b["good"].to_numpy())
                 yield pd.DataFrame({"total": [found.tobytes()]})
 
             sums = learned.mapInPandas(summed, "total binary").collect()
@@ -224,19 +235,21 @@ def fit_ranking(docs: DataFrame, labels: DataFrame) -> Ranking:
 
 
 def score_quality(docs: DataFrame, ranking: Ranking) -> DataFrame:
-    """(doc_id, held_out, score, predicted) for every row; null and empty texts are scored as empty."""
+    """(doc_id, held_out, score, predicted) for every row; null and empty texts are scored as empty.
+
+    ``docs`` are like those of ``fit_ranking``.
+    """
     def scored(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        describer = Describer()
         for b in batches:
-            vectors = np.array([describer.vector(t) for t in b["text"]], np.float32).reshape(-1, Describer.width)
-            yield pd.DataFrame({"doc_id": b["doc_id"], "score": ranking.scores(vectors)})
+            yield pd.DataFrame({"doc_id": b["doc_id"], "score": ranking.scores(_rows(b["vector"]))})
 
-    return docs.select("doc_id", "text").mapInPandas(scored, "doc_id long, score double").select(
+    return describe_texts(docs).mapInPandas(scored, "doc_id long, score double").select(
         "doc_id", held_out(F.col("doc_id")).alias("held_out"), "score",
         (F.col("score") >= CUT).cast("int").alias("predicted"))
 
 
 def rank_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality scores of all documents, learned from the labels that aren't held out."""
-    docs = read_table(spark, data_dir, "documents")
-    return score_quality(docs, fit_ranking(docs, read_table(spark, data_dir, "labels")))
+    # Describing a text costs far more than storing its vector, so learning and scoring share them.
+    vectors = stored(describe_texts(read_table(spark, data_dir, "documents")), "text-vectors")
+    return score_quality(vectors, fit_ranking(vectors, read_table(spark, data_dir, "labels")))
